@@ -33,7 +33,8 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder "
                                "for their tables and lineage cuts")
         root = tempfile.mkdtemp(prefix="dimstack-")
-        sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{root.rstrip('/')}/{ROOT_FOLDER}/_checkpoints")
     return root.rstrip("/")
 
 
