@@ -50,7 +50,7 @@ def partition_ready(spark: SparkSession, table: str, column: str, period) -> boo
 
 def run_step(spark: SparkSession, table: str, schema: T.StructType, column: str, period, previous,
              step: Callable[[DataFrame | None, object], DataFrame], keys: Sequence[str],
-             name: str) -> None:
+             name: str, check_key: bool = True) -> None:
     """Run one period: read the previous partition, build, check the key, overwrite this partition.
 
     The step's result is persisted between the key check and the write, so the
@@ -62,23 +62,28 @@ def run_step(spark: SparkSession, table: str, schema: T.StructType, column: str,
             raise MissingPeriod(f"{name}: period {partition_text(previous)} has no snapshot; "
                                 f"it must be built before {partition_text(period)}")
         prev = read_partition(spark, table, schema, column, previous)
-    out = step(prev, period).select(*[f.name for f in schema.fields]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        assert_unique_key(out, list(keys), f"{name} {partition_text(period)}")
+    out = step(prev, period).select(*[f.name for f in schema.fields])
+    if check_key:
+        out = out.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            assert_unique_key(out, list(keys), f"{name} {partition_text(period)}")
+            overwrite_partition(out, table, column, period)
+        finally:
+            out.unpersist()
+    else:
         overwrite_partition(out, table, column, period)
-    finally:
-        out.unpersist()
     mark_done(spark, table, period)
 
 
 def fold_periods(spark: SparkSession, table: str, schema: T.StructType, column: str,
                  periods: Sequence, step: Callable[[DataFrame | None, object], DataFrame],
                  keys: Sequence[str], name: str, resume: bool = True,
-                 stop_after=None) -> list:
+                 stop_after=None, check_key: bool = True) -> list:
     """Apply ``step`` to every period in order; returns the periods run in this call.
 
     ``step(prev, period)`` gets the previous period's snapshot (``None`` for the
-    first period of the range) and returns the new one. With ``resume`` the
+    first period of the range) and returns the new one. With ``check_key`` each
+    result is checked for unique, non-null ``keys`` before it is written. With ``resume`` the
     load continues at the first period not recorded as finished. ``stop_after``
     ends the run after that period, as an interrupted run would.
     """
@@ -90,7 +95,7 @@ def fold_periods(spark: SparkSession, table: str, schema: T.StructType, column:
     ran = []
     for i in range(start, len(periods)):
         previous = periods[i - 1] if i > 0 else None
-        run_step(spark, table, schema, column, periods[i], previous, step, keys, name)
+        run_step(spark, table, schema, column, periods[i], previous, step, keys, name, check_key)
         ran.append(periods[i])
         if stop_after is not None and partition_text(periods[i]) == partition_text(stop_after):
             break

@@ -102,7 +102,7 @@ def scd2_open_ended(df: DataFrame, keys: Sequence[str], order: str, tracked: Seq
     starts, and the last version has a null end.
     """
     streaks = change_streaks(df, keys, order, tracked).where(F.col("_changed") == 1)
-    w = Window.partitionBy(*keys).orderBy(order)
+    w = Window.partitionBy(*keys).orderBy(start)
     return (streaks.select(*keys, *tracked, F.col(order).alias(start))
             .withColumn(end, F.lead(start, 1).over(w))
             .withColumn(current, F.col(end).isNull()))
