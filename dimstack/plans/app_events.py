@@ -293,3 +293,132 @@ def app_log_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("arrival_date", "row_count", (F.col("row_count") - F.col("_ids")).alias("redelivered"),
                     (F.col("row_count") - F.col("_rows")).alias("exact_repeats"), "null_uid", "null_dev",
                     "null_ts_client", "orphan_users", "orphan_devices", "clock_off", "upper_evt"))
+
+
+# ====================================================== reference SQL (DuckDB)
+# Independent statements of what some queries return, over the raw tables
+# registered as views under their own names; used as test oracles.
+
+FACTS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY ts_server, uid NULLS LAST, dev_id NULLS LAST,
+      evt NULLS LAST, ts_client NULLS LAST, host NULLS LAST, url NULLS LAST, referrer NULLS LAST,
+      variant NULLS LAST, amount_txt NULLS LAST, app_ver NULLS LAST, props NULLS LAST) AS rn
+  FROM app_log),
+kept AS (SELECT * FROM ranked WHERE rn = 1
+         AND ts_client IS NOT NULL
+         AND ts_client <= ts_server + INTERVAL 7 DAY AND ts_client >= ts_server - INTERVAL 7 DAY
+         AND lower(trim(evt)) IN ('page_view', 'login', 'logout', 'search', 'add_to_cart',
+                                  'notification_sent', 'notification_clicked', 'purchase'))
+SELECT log_id, uid AS user_id, dev_id AS device_id, lower(trim(evt)) AS event_type,
+  ts_client AS event_time, ts_server AS arrival_time, CAST(ts_client AS DATE) AS event_date,
+  host, url, referrer, variant,
+  CASE WHEN lower(trim(evt)) = 'purchase'
+        AND regexp_full_match(replace(trim(amount_txt), ',', '.'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+       THEN TRY_CAST(replace(trim(amount_txt), ',', '.') AS DOUBLE) END AS amount,
+  app_ver AS app_version,
+  json_extract_string(TRY_CAST(props AS JSON), '$.session') AS session_id,
+  json_extract_string(TRY_CAST(props AS JSON), '$.lang') AS lang,
+  json_extract_string(TRY_CAST(props AS JSON), '$.nid') AS notification_id
+FROM kept
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT event_date, count(*) AS events, count(DISTINCT user_id) AS dau,
+  count(*) FILTER (WHERE user_id IS NULL) AS anonymous_events
+FROM ({FACTS_SQL}) f GROUP BY event_date
+"""
+
+BOUNDED_WINDOW_COUNTS_SQL = f"""
+SELECT event_type, count(*) AS events, count(DISTINCT user_id) AS users
+FROM ({FACTS_SQL}) f
+WHERE event_time >= TIMESTAMP '2023-02-01 00:00:00' AND event_time < TIMESTAMP '2023-03-01 00:00:00'
+GROUP BY event_type
+"""
+
+LATE_ARRIVAL_SQL = f"""
+WITH f AS (SELECT *, date_diff('microsecond', event_time, arrival_time) AS lag_us FROM ({FACTS_SQL}) x)
+SELECT event_date, count(*) AS events,
+  count(*) FILTER (WHERE lag_us > 3600000000) AS late_1h,
+  count(*) FILTER (WHERE lag_us > 86400000000) AS late_1d,
+  count(*) FILTER (WHERE lag_us < 0) AS negative_lag,
+  CAST(floor(max(lag_us) / 1000000) AS BIGINT) AS max_lag_seconds,
+  count(*) FILTER (WHERE CAST(arrival_time AS DATE) > event_date) AS arrived_after_day
+FROM f GROUP BY event_date
+"""
+
+PURCHASE_REVENUE_SQL = f"""
+SELECT event_date, variant, count(*) AS purchases, count(amount) AS priced,
+  coalesce(sum(amount), 0.0) AS revenue, count(DISTINCT user_id) AS buyers
+FROM ({FACTS_SQL}) f WHERE event_type = 'purchase' GROUP BY event_date, variant
+"""
+
+NOTIFICATION_FUNNEL_SQL = f"""
+WITH f AS ({FACTS_SQL}),
+sent AS (SELECT log_id, user_id, event_time, variant FROM f
+         WHERE event_type = 'notification_sent' AND user_id IS NOT NULL),
+clicks AS (SELECT user_id, event_time FROM f WHERE event_type = 'notification_clicked' AND user_id IS NOT NULL),
+buys AS (SELECT user_id, event_time FROM f WHERE event_type = 'purchase' AND user_id IS NOT NULL),
+flags AS (
+  SELECT s.log_id, s.variant,
+    EXISTS (SELECT 1 FROM clicks c WHERE c.user_id = s.user_id
+            AND c.event_time BETWEEN s.event_time AND s.event_time + INTERVAL 5 MINUTE) AS clicked,
+    EXISTS (SELECT 1 FROM clicks c JOIN buys b ON b.user_id = c.user_id
+              AND b.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 5 MINUTE
+            WHERE c.user_id = s.user_id
+              AND c.event_time BETWEEN s.event_time AND s.event_time + INTERVAL 5 MINUTE) AS purchased
+  FROM sent s)
+SELECT variant, count(*) AS sent, count(*) FILTER (WHERE clicked) AS clicked,
+  count(*) FILTER (WHERE purchased) AS purchased,
+  (count(*) FILTER (WHERE clicked)) / count(*) AS click_rate,
+  (count(*) FILTER (WHERE purchased)) / count(*) AS purchase_rate
+FROM flags GROUP BY variant
+"""
+
+SESSIONIZE_SQL = f"""
+WITH f AS (SELECT user_id, event_time, event_type FROM ({FACTS_SQL}) x WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR event_time > lag(event_time) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+      FROM f WINDOW w AS (PARTITION BY user_id ORDER BY event_time)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_time, new DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,
+  count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+  count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM s GROUP BY user_id, sid
+"""
+
+APP_LOG_QUALITY_SQL = """
+WITH r AS (SELECT *, CAST(ts_server AS DATE) AS arrival_date FROM app_log),
+u AS (SELECT DISTINCT user_id FROM user_snapshots),
+d AS (SELECT DISTINCT device_id FROM devices),
+c AS (
+  SELECT r.arrival_date, count(*) AS row_count, count(DISTINCT r.log_id) AS ids,
+    count(*) FILTER (WHERE r.uid IS NULL) AS null_uid,
+    count(*) FILTER (WHERE r.dev_id IS NULL) AS null_dev,
+    count(*) FILTER (WHERE r.ts_client IS NULL) AS null_ts_client,
+    count(*) FILTER (WHERE r.uid IS NOT NULL AND u.user_id IS NULL) AS orphan_users,
+    count(*) FILTER (WHERE r.dev_id IS NOT NULL AND d.device_id IS NULL) AS orphan_devices,
+    count(*) FILTER (WHERE r.ts_client > r.ts_server + INTERVAL 7 DAY
+                        OR r.ts_client < r.ts_server - INTERVAL 7 DAY) AS clock_off,
+    count(*) FILTER (WHERE regexp_matches(r.evt, '[A-Z]')) AS upper_evt
+  FROM r LEFT JOIN u ON r.uid = u.user_id LEFT JOIN d ON r.dev_id = d.device_id
+  GROUP BY r.arrival_date),
+x AS (SELECT arrival_date, count(*) AS rows_distinct FROM (SELECT DISTINCT * FROM r) GROUP BY arrival_date)
+SELECT c.arrival_date, row_count, row_count - ids AS redelivered, row_count - rows_distinct AS exact_repeats,
+  null_uid, null_dev, null_ts_client, orphan_users, orphan_devices, clock_off, upper_evt
+FROM c JOIN x USING (arrival_date)
+"""
+
+DIMENSION_ADDITIVITY_SQL = f"""
+WITH f AS (SELECT event_date, user_id, device_id FROM ({FACTS_SQL}) x WHERE user_id IS NOT NULL),
+t AS (SELECT device_id, max(device_type) AS device_type FROM devices GROUP BY device_id),
+ft AS (SELECT f.event_date, f.user_id, coalesce(t.device_type, 'unknown') AS device_type
+       FROM f LEFT JOIN t USING (device_id)),
+per AS (SELECT event_date, sum(n) AS sum_over_types FROM
+          (SELECT event_date, device_type, count(DISTINCT user_id) AS n FROM ft GROUP BY ALL) GROUP BY event_date),
+tot AS (SELECT event_date, count(DISTINCT user_id) AS total_users FROM ft GROUP BY event_date)
+SELECT event_date, total_users, CAST(sum_over_types AS BIGINT) AS sum_over_types,
+  total_users = sum_over_types AS additive
+FROM tot JOIN per USING (event_date)
+"""

@@ -423,3 +423,114 @@ def player_hop_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = d.agg(F.min("player_id")).scalar()
     hops = graph.bipartite_hops(memberships(d), source)
     return hops.select(F.col("member").alias("player_id"), F.col("hops").cast("int").alias("hops"))
+
+
+# ====================================================== reference SQL (DuckDB)
+# Independent statements of what some queries return, over the raw tables
+# registered as views under their own names; used as test oracles.
+
+UNIQUE_GAMES_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_id
+    ORDER BY pts_home DESC NULLS LAST, pts_away DESC NULLS LAST, home_team_wins DESC NULLS LAST,
+             home_team_id DESC NULLS LAST, visitor_team_id DESC NULLS LAST, game_date_est DESC NULLS LAST,
+             game_status_text DESC NULLS LAST, season DESC NULLS LAST, fg_pct_home DESC NULLS LAST,
+             fg_pct_away DESC NULLS LAST) AS rn
+  FROM games) g WHERE rn = 1
+"""
+
+TEAM_SEASON_RECORDS_SQL = f"""
+WITH g AS (SELECT * FROM ({UNIQUE_GAMES_SQL}) x
+           WHERE game_status_text <> 'PPD' AND home_team_wins IS NOT NULL),
+sides AS (
+  SELECT home_team_id AS team_id, season, true AS home, home_team_wins = 1 AS win, pts_home AS pf, pts_away AS pa FROM g
+  UNION ALL
+  SELECT visitor_team_id, season, false, home_team_wins = 0, pts_away, pts_home FROM g),
+t AS (SELECT team_id, max(abbreviation) AS abbreviation FROM teams GROUP BY team_id)
+SELECT s.team_id, s.season, t.abbreviation, count(*) AS games, count(*) FILTER (WHERE win) AS wins,
+  count(*) FILTER (WHERE NOT win) AS losses, count(*) FILTER (WHERE win AND home) AS home_wins,
+  count(*) FILTER (WHERE win AND NOT home) AS away_wins,
+  CAST(sum(pf) AS BIGINT) AS points_for, CAST(sum(pa) AS BIGINT) AS points_against
+FROM sides s LEFT JOIN t USING (team_id) GROUP BY s.team_id, s.season, t.abbreviation
+"""
+
+FACTS_SQL = f"""
+WITH k AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY pts DESC NULLS LAST,
+      team_id NULLS LAST, team_abbreviation NULLS LAST, team_city NULLS LAST, player_name NULLS LAST,
+      nickname NULLS LAST, start_position NULLS LAST, comment NULLS LAST, min NULLS LAST, fgm NULLS LAST,
+      fga NULLS LAST, fg3m NULLS LAST, fg3a NULLS LAST, ftm NULLS LAST, fta NULLS LAST, oreb NULLS LAST,
+      dreb NULLS LAST, reb NULLS LAST, ast NULLS LAST, stl NULLS LAST, blk NULLS LAST, tov NULLS LAST,
+      pf NULLS LAST, plus_minus NULLS LAST) AS rn
+    FROM game_details) x WHERE rn = 1)
+SELECT k.game_id, k.player_id, k.team_id, g.game_date_est AS game_date, g.season,
+  k.start_position IS NOT NULL AS is_starter, k.min IS NULL AS did_not_play,
+  CASE WHEN regexp_full_match(trim(k.min), '[0-9]+:[0-5][0-9]')
+       THEN CAST(split_part(trim(k.min), ':', 1) AS BIGINT) * 60 + CAST(split_part(trim(k.min), ':', 2) AS BIGINT)
+  END::INTEGER AS seconds_played,
+  k.pts, k.reb, k.ast, k.plus_minus
+FROM k JOIN ({UNIQUE_GAMES_SQL}) g USING (game_id)
+"""
+
+SEASON_TOP_SCORERS_SQL = f"""
+WITH f AS ({FACTS_SQL}),
+tot AS (SELECT season, player_id, CAST(sum(coalesce(pts, 0)) AS BIGINT) AS total_pts,
+               count(*) FILTER (WHERE NOT did_not_play) AS games FROM f GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY season ORDER BY total_pts DESC, player_id) AS rank FROM tot),
+names AS (SELECT g.season, d.player_id, max(d.player_name) AS player_name
+          FROM game_details d JOIN ({UNIQUE_GAMES_SQL}) g USING (game_id) GROUP BY ALL)
+SELECT r.season, CAST(r.rank AS INTEGER) AS rank, r.player_id, n.player_name, r.total_pts, r.games
+FROM r LEFT JOIN names n USING (season, player_id) WHERE r.rank <= 10
+"""
+
+BOX_SCORE_QUALITY_SQL = """
+SELECT count(*) AS row_count,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT game_id, player_id FROM game_details)) AS duplicate_rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM game_details)) AS exact_repeats,
+  count(*) FILTER (WHERE pts IS NULL) AS null_pts,
+  count(*) FILTER (WHERE min IS NULL) AS did_not_play,
+  count(*) FILTER (WHERE game_id NOT IN (SELECT game_id FROM games WHERE game_id IS NOT NULL)) AS orphan_games,
+  count(*) FILTER (WHERE team_id NOT IN (SELECT team_id FROM teams WHERE team_id IS NOT NULL)) AS orphan_teams,
+  (SELECT count(DISTINCT game_id) FROM games WHERE game_status_text <> 'PPD'
+     AND game_id NOT IN (SELECT game_id FROM game_details WHERE game_id IS NOT NULL)) AS games_without_details
+FROM game_details
+"""
+
+TEAM_POINTS_CUBE_SQL = f"""
+WITH f AS ({FACTS_SQL}),
+t AS (SELECT team_id, max(abbreviation) AS team_abbreviation FROM teams GROUP BY team_id),
+x AS (SELECT f.*, t.team_abbreviation, CASE WHEN is_starter THEN 'starter' ELSE 'bench' END AS role
+      FROM f LEFT JOIN t USING (team_id))
+SELECT season, team_abbreviation, role,
+  CAST(grouping(season, team_abbreviation, role) AS INTEGER) AS grouping_level,
+  count(*) FILTER (WHERE NOT did_not_play) AS appearances, CAST(sum(coalesce(pts, 0)) AS BIGINT) AS total_pts
+FROM x GROUP BY CUBE (season, team_abbreviation, role)
+"""
+
+VERTEX_COUNTS_SQL = """
+SELECT 'game' AS type, count(DISTINCT game_id) AS vertices FROM games
+UNION ALL SELECT 'player', count(DISTINCT player_id) FROM game_details
+UNION ALL SELECT 'team', count(DISTINCT team_id) FROM teams
+"""
+
+APPEARANCES_SQL = """
+SELECT * FROM (
+  SELECT game_id, player_id, player_name, team_id, team_abbreviation, start_position, pts,
+    row_number() OVER (PARTITION BY game_id, player_id ORDER BY pts DESC NULLS LAST,
+      start_position NULLS LAST, team_id NULLS LAST, team_abbreviation NULLS LAST, player_name NULLS LAST) AS rn
+  FROM game_details) a WHERE rn = 1
+"""
+
+NETWORK_DEGREE_SQL = f"""
+WITH a AS ({APPEARANCES_SQL}),
+p AS (SELECT x.player_id, y.player_id AS other,
+        max(CASE WHEN x.team_abbreviation = y.team_abbreviation THEN 1 ELSE 0 END) AS mate,
+        max(CASE WHEN x.team_abbreviation = y.team_abbreviation THEN 0 ELSE 1 END) AS opp
+      FROM a x JOIN a y ON x.game_id = y.game_id AND x.player_id <> y.player_id GROUP BY ALL),
+d AS (SELECT player_id, sum(mate) AS teammates, sum(opp) AS opponents FROM p GROUP BY player_id),
+g AS (SELECT player_id, count(DISTINCT game_id) AS games FROM a GROUP BY player_id)
+SELECT g.player_id, g.games, CAST(coalesce(d.teammates, 0) AS BIGINT) AS teammates,
+  CAST(coalesce(d.opponents, 0) AS BIGINT) AS opponents
+FROM g LEFT JOIN d USING (player_id)
+"""

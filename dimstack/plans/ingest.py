@@ -89,3 +89,26 @@ def enum_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
         out.append(v.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value",
                             "row_count"))
     return reduce(DataFrame.unionByName, out)
+
+
+# ====================================================== reference SQL (DuckDB)
+# Independent statement of the domain check, over the raw tables registered
+# as views under their own names; used as a test oracle.
+
+ENUM_VIOLATIONS_SQL = """
+SELECT 'app_log' AS table_name, 'evt' AS column_name, evt AS value, count(*) AS row_count FROM app_log
+WHERE evt IS NULL OR evt NOT IN ('page_view', 'login', 'logout', 'search', 'add_to_cart',
+                                 'notification_sent', 'notification_clicked', 'purchase') GROUP BY evt
+UNION ALL
+SELECT 'games', 'game_status_text', game_status_text, count(*) FROM games
+WHERE game_status_text IS NULL OR game_status_text NOT IN ('Final', 'Final/OT', 'PPD') GROUP BY game_status_text
+UNION ALL
+SELECT 'game_details', 'start_position', start_position, count(*) FROM game_details
+WHERE start_position NOT IN ('F', 'C', 'G') GROUP BY start_position
+UNION ALL
+SELECT 'user_snapshots', 'plan', plan, count(*) FROM user_snapshots
+WHERE plan IS NULL OR plan NOT IN ('free', 'plus', 'pro') GROUP BY plan
+UNION ALL
+SELECT 'user_snapshots', 'country', country, count(*) FROM user_snapshots
+WHERE country IS NULL OR NOT regexp_full_match(country, '[A-Z]{2}') GROUP BY country
+"""

@@ -409,3 +409,84 @@ def season_run(spark: SparkSession, sf_dir: str, season: int = LAST_SEASON) -> D
     overwrite_partition(prev, players_table, "current_season", season - 1)
     _scd_backfill_table(spark, rows, scd_table, season - 1)
     return run_season(spark, rows, players_table, scd_table, season)
+
+
+# ====================================================== reference SQL (DuckDB)
+# Independent statements of what some queries return, over the raw tables
+# registered as views under their own names. They take other routes than the
+# Spark jobs (windows where the jobs filter arrays) and serve as test oracles.
+
+KEPT_SEASON_ROWS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY player_name, season
+    ORDER BY gp DESC NULLS LAST, pts DESC NULLS LAST, reb DESC NULLS LAST, ast DESC NULLS LAST,
+             team_abbreviation DESC NULLS LAST, age DESC NULLS LAST, weight DESC NULLS LAST,
+             netrtg DESC NULLS LAST, height DESC NULLS LAST, college DESC NULLS LAST,
+             country DESC NULLS LAST, draft_year DESC NULLS LAST, draft_round DESC NULLS LAST,
+             draft_number DESC NULLS LAST) AS rn
+  FROM player_seasons
+  WHERE season BETWEEN 1996 AND 2022 AND player_name IS NOT NULL) r
+WHERE rn = 1
+"""
+
+HISTORY_UNNEST_SQL = f"""
+SELECT player_name, season, gp, pts, reb, ast FROM ({KEPT_SEASON_ROWS_SQL}) k
+"""
+
+IMPROVEMENT_TOP10_SQL = f"""
+WITH k AS ({KEPT_SEASON_ROWS_SQL}),
+ends AS (
+  SELECT DISTINCT player_name,
+    first_value(pts) OVER w AS first_pts, last_value(pts) OVER w AS latest_pts
+  FROM k WINDOW w AS (PARTITION BY player_name ORDER BY season
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT player_name, first_pts, latest_pts,
+  CAST(CAST(latest_pts AS DOUBLE) / CASE WHEN first_pts = 0 THEN 1 ELSE CAST(first_pts AS DOUBLE) END AS FLOAT)
+    AS improvement_ratio
+FROM ends ORDER BY improvement_ratio DESC NULLS FIRST, player_name LIMIT 10
+"""
+
+RECENT_FORM_SQL = f"""
+WITH k AS ({KEPT_SEASON_ROWS_SQL}),
+players AS (SELECT DISTINCT player_name FROM k),
+recent AS (
+  SELECT player_name, count(*) AS n, sum(gp) AS gp, avg(CAST(pts AS DOUBLE)) AS mean_pts, max(pts) AS peak
+  FROM k WHERE season >= 2020 GROUP BY player_name)
+SELECT p.player_name, CAST(coalesce(r.n, 0) AS INTEGER) AS seasons_played,
+  CAST(coalesce(r.gp, 0) AS BIGINT) AS total_gp, r.mean_pts, r.peak AS peak_pts
+FROM players p LEFT JOIN recent r USING (player_name)
+"""
+
+GROWTH_ACCOUNTING_SQL = """
+WITH a AS (SELECT DISTINCT player_name, season FROM player_seasons
+           WHERE season BETWEEN 1996 AND 2022 AND player_name IS NOT NULL),
+f AS (SELECT player_name, min(season) AS first FROM a GROUP BY player_name),
+grid AS (SELECT f.player_name, f.first, s.season FROM f, range(1996, 2023) s(season) WHERE s.season >= f.first),
+st AS (
+  SELECT g.season,
+    CASE WHEN cur.season IS NOT NULL AND g.season = g.first THEN 'new'
+         WHEN cur.season IS NOT NULL AND prev.season IS NOT NULL THEN 'retained'
+         WHEN cur.season IS NULL AND prev.season IS NOT NULL THEN 'churned'
+         WHEN cur.season IS NOT NULL THEN 'resurrected'
+         ELSE 'stale' END AS state
+  FROM grid g
+  LEFT JOIN a cur ON cur.player_name = g.player_name AND cur.season = g.season
+  LEFT JOIN a prev ON prev.player_name = g.player_name AND prev.season = g.season - 1)
+SELECT CAST(season AS INTEGER) AS season, state, count(*) AS players FROM st GROUP BY ALL
+"""
+
+MASTER_DATA_SQL = """
+WITH p AS (SELECT trim(player_name) AS player_name, * EXCLUDE (player_name) FROM player_seasons
+           WHERE player_name IS NOT NULL)
+SELECT player_name,
+  arg_max(height, (season, height)) FILTER (WHERE height IS NOT NULL) AS height,
+  arg_max(weight, (season, weight)) FILTER (WHERE weight IS NOT NULL) AS weight,
+  arg_max(college, (season, college)) FILTER (WHERE college IS NOT NULL) AS college,
+  arg_max(country, (season, country)) FILTER (WHERE country IS NOT NULL) AS country,
+  arg_max(draft_year, (season, draft_year)) FILTER (WHERE draft_year IS NOT NULL) AS draft_year,
+  arg_max(draft_round, (season, draft_round)) FILTER (WHERE draft_round IS NOT NULL) AS draft_round,
+  arg_max(draft_number, (season, draft_number)) FILTER (WHERE draft_number IS NOT NULL) AS draft_number,
+  min(season) AS first_season, max(season) AS last_season, CAST(count(DISTINCT season) AS INTEGER) AS seasons
+FROM p GROUP BY player_name
+"""

@@ -292,3 +292,97 @@ def nightly_run(spark: SparkSession, sf_dir: str, day: dt.date = ACTIVITY_END) -
     prev = activity_snapshot(activity_days(app_events.clean_app_log(raw)[0], ACTIVITY_START, before), before)
     overwrite_partition(prev, f"{run}/user_activity_cumulated", "snapshot_date", before)
     return nightly_load(spark, raw, run, day)
+
+
+# ====================================================== reference SQL (DuckDB)
+# Independent statements of what some queries return, over the raw tables
+# registered as views under their own names; used as test oracles.
+
+CLEAN_USERS_SQL = """
+SELECT user_id, snapshot_date, signup_date, country, plan, favorite_food, birthday FROM (
+  SELECT user_id, snapshot_date, signup_date, upper(trim(country)) AS country, lower(trim(plan)) AS plan,
+    trim(favorite_food) AS favorite_food, birthday,
+    row_number() OVER (PARTITION BY user_id, snapshot_date ORDER BY lower(trim(plan)) DESC NULLS LAST,
+      upper(trim(country)) DESC NULLS LAST, trim(favorite_food) DESC NULLS LAST, birthday DESC NULLS LAST,
+      signup_date DESC NULLS LAST) AS rn
+  FROM user_snapshots) u
+WHERE rn = 1 AND plan IN ('free', 'plus', 'pro')
+"""
+
+VERSIONS_SQL = f"""
+WITH c AS ({CLEAN_USERS_SQL}),
+l AS (SELECT *, lag(country) OVER w AS pc, lag(plan) OVER w AS pp, lag(snapshot_date) OVER w AS pd
+      FROM c WINDOW w AS (PARTITION BY user_id ORDER BY snapshot_date)),
+v AS (SELECT user_id, country, plan, snapshot_date AS start_date FROM l
+      WHERE pd IS NULL OR country IS DISTINCT FROM pc OR plan IS DISTINCT FROM pp)
+SELECT user_id, country, plan, start_date,
+  lead(start_date) OVER (PARTITION BY user_id ORDER BY start_date) AS end_date,
+  lead(start_date) OVER (PARTITION BY user_id ORDER BY start_date) IS NULL AS is_current
+FROM v
+"""
+
+SCD_TYPE0_SQL = f"""
+SELECT user_id, snapshot_date AS first_snapshot_date, signup_date, birthday, country AS country_at_signup
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY snapshot_date) AS rn
+      FROM ({CLEAN_USERS_SQL}) c) x WHERE rn = 1
+"""
+
+SCD_TYPE1_SQL = f"""
+SELECT user_id, snapshot_date AS as_of_snapshot, signup_date, country, plan, favorite_food, birthday
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY snapshot_date DESC) AS rn
+      FROM ({CLEAN_USERS_SQL}) c WHERE snapshot_date <= DATE '2023-04-01') x WHERE rn = 1
+"""
+
+SCD_TYPE3_SQL = f"""
+WITH c AS ({CLEAN_USERS_SQL}),
+l AS (SELECT *, lag(plan) OVER (PARTITION BY user_id ORDER BY snapshot_date) AS pp,
+        row_number() OVER (PARTITION BY user_id ORDER BY snapshot_date) AS rn FROM c)
+SELECT user_id, arg_min(plan, snapshot_date) AS original_plan, arg_max(plan, snapshot_date) AS current_plan,
+  max(CASE WHEN rn > 1 AND plan IS DISTINCT FROM pp THEN snapshot_date END) AS last_change_date
+FROM l GROUP BY user_id
+"""
+
+ACTIVE_DAYS_SQL = """
+SELECT DISTINCT user_id, event_date FROM ({facts}) f
+WHERE user_id IS NOT NULL AND event_date BETWEEN DATE '2023-01-01' AND DATE '2023-03-31'
+"""
+
+USER_GROWTH_SQL_TEMPLATE = """
+WITH a AS ({active}),
+f AS (SELECT user_id, min(event_date) AS first FROM a GROUP BY user_id),
+days AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2023-01-01', DATE '2023-04-01', INTERVAL 1 DAY) t(d)),
+grid AS (SELECT f.user_id, f.first, days.d FROM f JOIN days ON days.d >= f.first),
+st AS (SELECT g.d,
+    CASE WHEN cur.user_id IS NOT NULL AND g.d = g.first THEN 'new'
+         WHEN cur.user_id IS NOT NULL AND prev.user_id IS NOT NULL THEN 'retained'
+         WHEN cur.user_id IS NULL AND prev.user_id IS NOT NULL THEN 'churned'
+         WHEN cur.user_id IS NOT NULL THEN 'resurrected' ELSE 'stale' END AS state
+  FROM grid g
+  LEFT JOIN a cur ON cur.user_id = g.user_id AND cur.event_date = g.d
+  LEFT JOIN a prev ON prev.user_id = g.user_id AND prev.event_date = g.d - 1)
+SELECT d AS activity_date, state, count(*) AS users FROM st GROUP BY ALL
+"""
+
+MASTER_DATA_SQL_TEMPLATE = """
+WITH c AS ({clean}),
+dim AS (SELECT user_id,
+    arg_max(country, snapshot_date) FILTER (WHERE country IS NOT NULL) AS country,
+    arg_max(plan, snapshot_date) FILTER (WHERE plan IS NOT NULL) AS plan,
+    arg_max(favorite_food, snapshot_date) FILTER (WHERE favorite_food IS NOT NULL) AS favorite_food,
+    arg_max(birthday, snapshot_date) FILTER (WHERE birthday IS NOT NULL) AS birthday,
+    min(signup_date) AS signup_date FROM c GROUP BY user_id),
+seen AS (SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+    count(DISTINCT device_id) AS devices FROM ({facts}) f WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT coalesce(dim.user_id, seen.user_id) AS user_id, signup_date, country, plan, favorite_food, birthday,
+  first_seen, last_seen, CAST(coalesce(devices, 0) AS BIGINT) AS devices
+FROM dim FULL OUTER JOIN seen ON dim.user_id = seen.user_id
+"""
+
+
+def _sql_over_facts():
+    from dimstack.plans.app_events import FACTS_SQL
+    return FACTS_SQL
+
+
+USER_GROWTH_SQL = USER_GROWTH_SQL_TEMPLATE.format(active=ACTIVE_DAYS_SQL.format(facts=_sql_over_facts()))
+USER_MASTER_DATA_SQL = MASTER_DATA_SQL_TEMPLATE.format(clean=CLEAN_USERS_SQL, facts=_sql_over_facts())
