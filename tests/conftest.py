@@ -26,3 +26,23 @@ def spark():
 @pytest.fixture(scope="session")
 def sf_small():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
+@pytest.fixture
+def scratch(tmp_path):
+    return str(tmp_path)
+
+
+def raw_frame(spark, table, rows):
+    """A DataFrame with a raw table's declared schema from dicts (missing columns are null)."""
+    from dimstack.sources.tables import SCHEMAS
+    schema = SCHEMAS[table]
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)

@@ -41,3 +41,9 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), sql, sf_small)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+    """The same on the small copy with extra nulls, repeated rows and repeated keys."""
+    assert_same(query(spark, odd_dir), sql, odd_dir)
