@@ -127,7 +127,7 @@ def bipartite_hops(memberships: DataFrame, source: Column | object, max_rounds:
 
 
 def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float | None = None,
-                      max_iter: int = 500, check_every: int = 5) -> DataFrame:
+                      max_iter: int = 500) -> DataFrame:
     """PageRank over the co-membership graph weighted by shared groups.
 
     Weight w(a, b) is the number of groups holding both a != b. The update
@@ -136,8 +136,12 @@ def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float
     send r(u)/W(u) to the group sum, and each member receives the sums of its
     groups minus its own share. No pair is ever formed. Iterates until the
     L1 change falls below ``tol`` (by default small enough that every rank is
-    within a relative 1e-6 of the fixed point); lineage is cut by a
-    checkpoint per check.
+    within a relative 1e-5 of the fixed point: the remaining L1 error is at
+    most d/(1-d) times the last change, and no rank is below (1-d)/N).
+
+    Every iteration checkpoints the new ranks (one row per member), so each
+    step's plan is the same few joins over stored tables; one aggregate over
+    the stored ranks yields both the change and the next dangling mass.
     """
     m = memberships.select("member", "group").where(F.col("member").isNotNull()).distinct()
     sizes = m.where(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("_gs"))
@@ -145,30 +149,35 @@ def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float
     deg = mg.groupBy("member").agg(F.sum(F.col("_gs") - 1).alias("W"), F.count(F.lit(1)).alias("k"))
     members = m.select("member").distinct()
     info = members.join(deg, "member", "left").fillna({"W": 0, "k": 0}).checkpoint()
-    n = info.count()
+    n, isolated = info.agg(F.count(F.lit(1)), F.count_if(F.col("W") == 0)).first()
     if tol is None:
-        tol = 1e-6 * (1 - damping) ** 2 / n
-    mg_w = mg.join(info.where(F.col("W") > 0).select("member", "W"), "member").select("member", "group", "W")
-    mg_w = mg_w.checkpoint()
+        tol = 1e-5 * (1 - damping) ** 2 / n
+    mg_w = mg.join(info.where(F.col("W") > 0).select("member", "W"), "member").select("member", "group")
+    # The membership table is stored twice, hash-partitioned once by member and
+    # once by group; both joins of an iteration then keep it in place and only
+    # the per-member and per-group sums move.
+    by_member = mg_w.repartition("member").checkpoint()
+    by_group = mg_w.repartition("group").checkpoint()
     rank = info.select("member", "W", "k", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = isolated / n
     d = damping
-    for it in range(1, max_iter + 1):
+    for _ in range(max_iter):
         share = rank.where(F.col("W") > 0).select("member", (F.col("rank") / F.col("W")).alias("share"))
-        gsum = mg_w.join(share, "member").groupBy("group").agg(F.sum("share").alias("gs"))
-        recv = mg_w.join(gsum, "group").groupBy("member").agg(F.sum("gs").alias("recv"))
-        dangling = rank.where(F.col("W") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        gsum = by_member.join(share, "member").groupBy("group").agg(F.sum("share").alias("gs"))
+        recv = by_group.join(gsum, "group").groupBy("member").agg(F.sum("gs").alias("recv"))
         new = (rank.join(recv, "member", "left")
                .select("member", "W", "k", "rank",
                        (F.lit((1 - d) / n) + F.lit(d) * (
                            F.coalesce("recv", F.lit(0.0))
                            - F.when(F.col("W") > 0, F.col("k") * F.col("rank") / F.col("W")).otherwise(0.0)
-                           + dangling / F.lit(n))).alias("new_rank")))
-        if it % check_every == 0:
-            new = new.checkpoint()
-            delta = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
-            rank = new.select("member", "W", "k", F.col("new_rank").alias("rank"))
-            if delta < tol:
-                break
-        else:
-            rank = new.select("member", "W", "k", F.col("new_rank").alias("rank"))
+                           + F.lit(dangling / n))).alias("new_rank"))
+               .checkpoint())
+        delta, dangling = new.agg(F.sum(F.abs(F.col("new_rank") - F.col("rank"))),
+                                  F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("new_rank"))),
+                                             F.lit(0.0))).first()
+        rank = new.select("member", "W", "k", F.col("new_rank").alias("rank"))
+        if delta < tol:
+            break
+    else:
+        raise RuntimeError("pagerank did not converge")
     return rank.select("member", "rank")

@@ -18,7 +18,7 @@ from dimstack.functions.columns import decimal_text_to_double
 from dimstack.operators import events as ev
 from dimstack.operators.quality import assert_unique_key, keep_first
 from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import new_run_dir, read_table
+from dimstack.sources.warehouse import write_partitioned, new_run_dir, read_table
 
 # The event types the app emits.
 EVENT_TYPES = ("page_view", "login", "logout", "search", "add_to_cart", "notification_sent",
@@ -58,14 +58,15 @@ def to_facts(kept: DataFrame) -> DataFrame:
     """Rename and type the kept raw rows into the fact columns."""
     evt = F.lower(F.trim(F.col("evt")))
     amount = F.when(evt == "purchase", decimal_text_to_double("amount_txt"))
-    prop = lambda k: F.get_json_object("props", f"$.{k}")
+    # One parse of the JSON text per row for all three fields.
+    props = F.from_json("props", "session string, lang string, nid string")
     return kept.select(
         "log_id", F.col("uid").alias("user_id"), F.col("dev_id").alias("device_id"),
         evt.alias("event_type"), F.col("ts_client").alias("event_time"),
         F.col("ts_server").alias("arrival_time"), F.to_date("ts_client").alias("event_date"),
         "host", "url", "referrer", "variant", amount.alias("amount"),
-        F.col("app_ver").alias("app_version"), prop("session").alias("session_id"),
-        prop("lang").alias("lang"), prop("nid").alias("notification_id"))
+        F.col("app_ver").alias("app_version"), props["session"].alias("session_id"),
+        props["lang"].alias("lang"), props["nid"].alias("notification_id"))
 
 
 def clean_app_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +86,7 @@ def write_facts(facts: DataFrame, quarantine: DataFrame, run: str, dates: list |
     """Write facts partitioned by event_date (only the dates present are replaced) and the quarantine."""
     assert_unique_key(facts, ["log_id"], "fct_app_events")
     path = f"{run}/fct_app_events"
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(path))
+    write_partitioned(facts, path, "event_date", dynamic=True)
     quarantine.write.mode("overwrite").parquet(f"{run}/fct_app_events_quarantine")
     return path
 

@@ -24,7 +24,7 @@ from dimstack.functions.columns import json_object, seconds_from_minutes_text
 from dimstack.operators import graph
 from dimstack.operators.quality import assert_in_domain, assert_unique_key, keep_first
 from dimstack.sources.tables import SCHEMAS, read_source
-from dimstack.sources.warehouse import new_run_dir, read_table, shared_root
+from dimstack.sources.warehouse import write_partitioned, new_run_dir, read_table, shared_root
 
 VERTEX_TYPES = ("game", "player", "team")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
@@ -111,7 +111,7 @@ def game_details_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     facts, quarantine = clean_box_scores(read_source(spark, sf_dir, "game_details"),
                                          read_source(spark, sf_dir, "games"))
     assert_unique_key(facts, ["game_id", "player_id"], "fct_game_details")
-    facts.write.mode("overwrite").partitionBy("season").parquet(f"{run}/fct_game_details")
+    write_partitioned(facts, f"{run}/fct_game_details", "season")
     quarantine.write.mode("overwrite").parquet(f"{run}/fct_game_details_quarantine")
     return read_table(spark, f"{run}/fct_game_details", FACT_SCHEMA)
 
@@ -314,7 +314,7 @@ def graph_vertices_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     assert_unique_key(v, ["identifier", "type"], "vertices")
     assert_in_domain(v, "type", VERTEX_TYPES, "vertices")
     path = new_run_dir(spark, "graph") + "/vertices"
-    v.write.mode("overwrite").partitionBy("type").parquet(path)
+    write_partitioned(v, path, "type")
     return read_table(spark, path, VERTEX_SCHEMA)
 
 
@@ -325,7 +325,7 @@ def graph_edges_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     assert_unique_key(e, EDGE_KEY, "edges")
     assert_in_domain(e, "edge_type", EDGE_TYPES, "edges")
     path = new_run_dir(spark, "graph") + "/edges"
-    e.write.mode("overwrite").partitionBy("edge_type").parquet(path)
+    write_partitioned(e, path, "edge_type")
     return read_table(spark, path, EDGE_SCHEMA)
 
 

@@ -24,6 +24,7 @@ from dimstack.operators import events as ev
 from dimstack.operators import scd
 from dimstack.plans import app_events, players, users
 from dimstack.sources.tables import read_source
+from dimstack.sources.warehouse import shared_root
 
 SCORE_FROM = dt.date(2023, 3, 1)
 CLICK_WINDOW_SECONDS = 5 * 60
@@ -31,14 +32,15 @@ CLICK_WINDOW_SECONDS = 5 * 60
 
 def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str, family: str = "binomial",
                           reg: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical]
+    idx = StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical],
+                        handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                         outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features",
                           handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol=label, family=family, regParam=reg,
-                            elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+                            elasticNetParam=0.0, maxIter=50)
+    return Pipeline(stages=[idx, enc, vec, lr])
 
 
 def click_examples(facts: DataFrame, devices: DataFrame, versions: DataFrame) -> DataFrame:
@@ -66,11 +68,13 @@ CLICK_CATEGORICAL = ["variant", "device_type", "os_type", "browser_type", "plan"
 
 def notification_click_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Click probability of every sent notification from 2023-03-01 on, from a model of Jan-Feb."""
+    shared_root(spark)
     facts = app_events.app_facts(spark, sf_dir)
     versions = users.user_versions(users.clean_users(spark, sf_dir))
     ex = click_examples(facts, read_source(spark, sf_dir, "devices"), versions)
     cat = [F.coalesce(F.col(c), F.lit("(none)")).alias(c) for c in CLICK_CATEGORICAL]
     ex = ex.select("log_id", "event_date", "label", *cat)
+    ex = ex.checkpoint()
     train = ex.where(F.col("event_date") < F.lit(SCORE_FROM))
     score = ex.where(F.col("event_date") >= F.lit(SCORE_FROM))
     model = _categorical_pipeline(CLICK_CATEGORICAL, [], "label").fit(train)
@@ -105,8 +109,9 @@ FORECAST_NUMERIC = ["last_pts", "last_reb", "last_ast", "last_gp", "pts_trend",
 
 def scoring_class_forecast(spark: SparkSession, sf_dir: str, season: int = players.LAST_SEASON) -> DataFrame:
     """Predicted scoring class next season for every player active in ``season``."""
+    shared_root(spark)
     snaps = players.player_snapshots(players._rows(spark, sf_dir, season), players.FIRST_SEASON, season)
-    ex = forecast_examples(snaps).withColumn("scoring_class_now", F.col("scoring_class"))
+    ex = forecast_examples(snaps).withColumn("scoring_class_now", F.col("scoring_class")).checkpoint()
     label_ix = F.array_position(F.array(*[F.lit(t) for t in TIER_LABELS]), F.col("next_class")) - 1
     train = (ex.where(F.col("is_active") & F.col("next_class").isNotNull() & (F.col("current_season") < season))
              .withColumn("label", label_ix.cast("double")))

@@ -26,7 +26,7 @@ from dimstack.operators import scd
 from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready, run_step
 from dimstack.operators.quality import assert_unique_key, table_diff
 from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table, stage
+from dimstack.sources.warehouse import write_partitioned, new_run_dir, overwrite_partition, read_partition, read_table, stage
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -233,7 +233,7 @@ def players_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = new_run_dir(spark, "players_backfill") + "/players"
     snaps = player_snapshots(_rows(spark, sf_dir), static="max")
     assert_unique_key(snaps, ["player_name", "current_season"], "players")
-    snaps.write.mode("overwrite").partitionBy("current_season").parquet(table)
+    write_partitioned(snaps, table, "current_season")
     return read_table(spark, table, PLAYERS_SCHEMA)
 
 

@@ -25,7 +25,7 @@ from dimstack.operators import scd
 from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready, run_step
 from dimstack.plans import app_events
 from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table
+from dimstack.sources.warehouse import write_partitioned, new_run_dir, overwrite_partition, read_partition, read_table
 
 PLANS = ("free", "plus", "pro")
 ACTIVITY_START = dt.date(2023, 1, 1)
@@ -83,8 +83,7 @@ def user_snapshot_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dim_users")
     clean, quarantine = clean_user_snapshots(read_source(spark, sf_dir, "user_snapshots"))
     assert_unique_key(clean, ["user_id", "snapshot_date"], "dim_users")
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(f"{run}/dim_users"))
+    write_partitioned(clean, f"{run}/dim_users", "snapshot_date", dynamic=True)
     quarantine.write.mode("overwrite").parquet(f"{run}/dim_users_quarantine")
     return read_table(spark, f"{run}/dim_users", USER_SCHEMA)
 
@@ -126,7 +125,7 @@ def user_daily_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily partitions 2023-01-01..2023-04-01 of every user's country and plan."""
     days = daily_snapshots(user_versions(clean_users(spark, sf_dir)), ACTIVITY_START, SNAPSHOT_DAYS_END)
     path = new_run_dir(spark, "user_daily_snapshots") + "/user_daily_snapshots"
-    days.write.mode("overwrite").partitionBy("snapshot_date").parquet(path)
+    write_partitioned(days, path, "snapshot_date")
     return read_table(spark, path, DAILY_SCHEMA)
 
 

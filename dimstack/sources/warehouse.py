@@ -131,16 +131,32 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
             .select(*[f.name for f in schema.fields]))
 
 
+def write_partitioned(df: DataFrame, path: str, columns: list[str] | tuple[str, ...] | str,
+                      dynamic: bool = False) -> None:
+    """Write a Parquet table partitioned by ``columns``, replacing it (or, with
+    ``dynamic``, only the partitions present in ``df``).
+
+    A rebalance on the partition columns first gathers each partition's rows
+    into few tasks, so a partition gets a few large files rather than one small
+    file per task; adaptive execution splits a partition that is too large.
+    """
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    writer = df.hint("rebalance", *cols).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*cols).parquet(path)
+
+
 def stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table and return the table read back.
 
     Used to materialise an intermediate result once (a lineage cut that
     survives lost executors) before many jobs read slices of it.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return read_table(df.sparkSession, path, df.schema)
 
 

@@ -24,15 +24,14 @@ from pyspark.sql import types as T
 
 from dimstack.plans.app_events import FACT_SCHEMA, first_delivery, quarantine_reason, to_facts
 from dimstack.sources.tables import SCHEMAS
-from dimstack.sources.warehouse import new_run_dir, path_exists, read_table
+from dimstack.sources.warehouse import write_partitioned, new_run_dir, path_exists, read_table
 
 EPOCH_COL = "ingest_batch"
 FACT_TABLE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(EPOCH_COL, T.LongType())])
 
 
 def _write_dynamic(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    write_partitioned(df, path, partition_by, dynamic=True)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
