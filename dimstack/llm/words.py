@@ -139,3 +139,18 @@ def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     new[1:] = values[1:] != values[:-1]
     new[offsets[:-1][np.diff(offsets) > 0]] = True
     return values[new], np.concatenate([[0], np.cumsum(new)])[offsets]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, sorted by ``key`` as they come, in batches that never part a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if cut or (held and len(keys) and held[-1][key][-1].as_py() != keys[0]):
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        if len(keys):
+            held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
