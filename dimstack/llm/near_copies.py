@@ -103,11 +103,26 @@ def may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return able
 
 
+def _met_before(a: np.ndarray, b: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """True for each pair that has one of the two rows' earlier keys in common."""
+    met = np.zeros(len(a), bool)
+    for some in np.array_split(np.arange(len(a)), 1 + len(a) // 50_000):
+        met[some] = (earlier[a[some]][:, :, None] == earlier[b[some]][:, None, :]).any((1, 2))
+    return met
+
+
 def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different classes within a group that sizes and bitmaps allow to be linked."""
+    """Pairs of different classes within a group that sizes and bitmaps allow to be linked.
+
+    Two sets that share several keys are paired under the first of these alone.
+    """
     for part in whole_groups(batches, "key"):
         key, size, doc, group = (part[c].to_numpy(zero_copy_only=False) for c in ("key", "n_shingles", "doc", "class"))
         words, starts = _flat(part["bits"])
+        keys, at = _flat(part["earlier"])
+        earlier = np.arange(len(key) * LOWEST, dtype=np.uint64).reshape(-1, LOWEST)  # no two fillers are equal
+        row = np.repeat(np.arange(len(key)), np.diff(at))
+        earlier[row, np.arange(len(row)) + at[0] - at[row]] = keys[at[0] : at[-1]]
         left, step = np.arange(len(key)), 0
         while len(left):  # rows are sorted by size in their group: whatever is too large stays so further on
             step += 1
@@ -115,6 +130,7 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left = left[(key[left] == key[left + step]) & (100 * size[left] >= PERCENT * size[left + step])]
             a = left[group[left] != group[left + step]]
             a = a[may_link(a, a + step, size[a], size[a + step], words, starts)]
+            a = a[~_met_before(a, a + step, earlier)]
             if len(a):
                 low, high = np.minimum(doc[a], doc[a + step]), np.maximum(doc[a], doc[a + step])
                 yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
@@ -197,7 +213,8 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     apart = (shared.select("key", "doc").join(classes, "doc", "left")
              .withColumn("class", F.coalesce("class", "doc")).checkpoint())
     mixed = apart.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    pairs = (apart.join(mixed.select("key"), "key", "left_semi").join(signs, "doc")
+    pairs = (apart.join(mixed.select("key"), "key", "left_semi").join(sets.select("doc", "n_shingles", "bits", "low"), "doc")
+             .withColumn("earlier", F.filter("low", lambda x: x < F.col("key"))).drop("low")
              .repartition("key").sortWithinPartitions("key", "n_shingles")
              .mapInArrow(_tiles, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
     classes = _classes(links.unionByName(_links(pairs, texts)))
