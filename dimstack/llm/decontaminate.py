@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.words import slices, texts_of
+from dimstack.llm.words import shingle_hashes, slices, texts_of
 
 THRESHOLD = 0.6
 """Least BM25 score of a passage, as a share of what the item's own text would score."""
@@ -109,14 +109,12 @@ def _leaks(index: Bm25Index, column: pa.Array) -> Iterator[tuple[int, int]]:
     able = np.bincount(passage, index.top[term], minlength=per_row.sum()) >= THRESHOLD
     pairs = np.unique(passage[able[passage]] * len(index.terms) + term[able[passage]])
     passages, items = index.search(*np.divmod(pairs, len(index.terms)), per_row.sum())
-    shingles, offsets = texts.windows(5, short=True)
     for p, item in zip(passages.tolist(), items.tolist()):
         r = int(np.searchsorted(first, p, "right")) - 1
         start = (p - first[r]) * index.window
         question, answer = index.items[item]
-        own = shingles[offsets[r] + start : min(offsets[r + 1], offsets[r] + start + 2 * index.window)]
         words = texts.hashes[texts.words[r] + start : min(texts.words[r + 1], texts.words[r] + start + 2 * index.window)]
-        if np.isin(question, own).mean() >= OVERLAP and np.isin(answer, words).mean() >= OVERLAP:
+        if np.isin(question, shingle_hashes(words, min(5, len(words)))).mean() >= OVERLAP and np.isin(answer, words).mean() >= OVERLAP:
             yield r, item
 
 
@@ -139,7 +137,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """``doc_id, item_ids``: every document that holds benchmark items, with the sorted distinct items.
 
     Letter case is ignored. Null and empty texts hold nothing, and items without a
-    word or an id are found nowhere. Rows that share an id are one document.
+    word or an id are found nowhere. An item of under five words is found only
+    where it is the whole text. Rows that share an id are one document.
     Either table may be empty.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

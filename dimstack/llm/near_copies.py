@@ -217,9 +217,15 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .withColumn("earlier", F.filter("low", lambda x: x < F.col("key"))).drop("low")
              .repartition("key").sortWithinPartitions("key", "n_shingles")
              .mapInArrow(_tiles, "a long, b long").distinct().join(stars, ["a", "b"], "left_anti").checkpoint())
-    classes = _classes(links.unionByName(_links(pairs, texts)))
-
-    joined = sets.join(classes, "doc", "left").select("whole", F.coalesce("class", "doc").alias("component"))
+    # Links between classes, each pair of classes once, however many of their members are linked.
+    ends = _links(pairs, texts)
+    for side in ("a", "b"):
+        ends = ends.join(classes.toDF(side, "to"), side, "left").withColumn(side, F.coalesce("to", side)).drop("to")
+    joint = _classes(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    joined = (sets.join(classes, "doc", "left").select("whole", F.coalesce("class", "doc").alias("first"))
+              .join(joint.toDF("first", "class"), "first", "left")
+              .select("whole", F.coalesce("class", "first").alias("component")))
     return (signed.select("doc_id", "n_shingles", "whole").join(joined, "whole", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))

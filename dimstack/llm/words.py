@@ -45,6 +45,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all n-word windows of one run of word hashes, as Texts.windows has them."""
+    total = np.zeros(len(words) - n + 1, np.uint64)
+    for i, factor in enumerate(powers(_BASE, n + 1)[1:]):
+        total += words[i : i + len(total)] * factor
+    return mix(total)
+
+
 @dataclass
 class Texts:
     """Some rows' texts: their bytes on end, and where each row starts (one more entry closes the last)."""
