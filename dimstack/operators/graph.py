@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.functions.columns import json_object
+from dimstack.sources.warehouse import new_run_dir
 
 
 def vertices(df: DataFrame, identifier: Column, vertex_type: str, **props: Column) -> DataFrame:
@@ -60,7 +61,7 @@ def member_pairs(df: DataFrame, group: str, member: str, a: str, b: str, aggs: S
     return (pairs.groupBy(F.col("_l").alias(a), F.col("_r").alias(b), *group_by).agg(*aggs))
 
 
-def bipartite_components(memberships: DataFrame, max_rounds: int = 200) -> DataFrame:
+def bipartite_components(memberships: DataFrame) -> DataFrame:
     """Connected components of members linked through shared groups.
 
     ``memberships`` has columns ``member`` and ``group`` (distinct pairs; a
@@ -75,7 +76,7 @@ def bipartite_components(memberships: DataFrame, max_rounds: int = 200) -> DataF
     m = m.persist(StorageLevel.MEMORY_AND_DISK)
     edges_ = m.where(F.col("group").isNotNull())
     labels = m.select("member").distinct().withColumn("label", F.col("member")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_min = (edges_.join(labels, "member").groupBy("group").agg(F.min("label").alias("glabel")))
         member_min = edges_.join(group_min, "group").groupBy("member").agg(F.min("glabel").alias("mlabel"))
         step = (labels.join(member_min, "member", "left")
@@ -89,45 +90,43 @@ def bipartite_components(memberships: DataFrame, max_rounds: int = 200) -> DataF
         labels = jumped.select("member", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("components did not converge")
     m.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("member", F.col("label").alias("component"), "component_size")
 
 
-def bipartite_hops(memberships: DataFrame, source: Column | object, max_rounds: int = 10_000) -> DataFrame:
+def bipartite_hops(memberships: DataFrame, source: Column | object) -> DataFrame:
     """Fewest groups linking each member to ``source`` (breadth-first, level by level).
 
     One hop is two members sharing a group. Unreachable members are absent.
-    Returns ``member, hops``. Each level is checkpointed.
+    Returns ``member, hops``. Each level is written once, beside the others. What
+    a level reaches lies at most one level before it, so only the last two levels
+    and the groups of the last one have to be kept out of the next.
     """
     m = memberships.select("member", "group").where(F.col("member").isNotNull() & F.col("group").isNotNull()).distinct()
     m = m.persist(StorageLevel.MEMORY_AND_DISK)
     spark = memberships.sparkSession
-    visited = spark.range(1).select(F.lit(source).alias("member"), F.lit(0).alias("hops")).checkpoint()
-    frontier = visited
-    seen_groups = spark.createDataFrame([], m.select("group").schema)
-    level = 0
-    while level < max_rounds:
+    folder = new_run_dir(spark, "hops")
+
+    def written(members: DataFrame, level: int) -> DataFrame:
+        members.select("member").write.mode("overwrite").parquet(f"{folder}/hops={level}")
+        return spark.read.schema(members.select("member").schema).parquet(f"{folder}/hops={level}")
+
+    frontier = written(spark.range(1).select(F.lit(source).alias("member")), 0)
+    before, groups, level = frontier, None, 0
+    while frontier.limit(1).count():
         level += 1
-        groups = (m.join(frontier.select("member"), "member").select("group").distinct()
-                  .join(seen_groups, "group", "left_anti"))
-        groups = groups.checkpoint()
-        nxt = (m.join(groups, "group").select("member").distinct()
-               .join(visited.select("member"), "member", "left_anti")
-               .withColumn("hops", F.lit(level))).checkpoint()
-        if nxt.limit(1).count() == 0:
-            break
-        seen_groups = seen_groups.unionByName(groups).checkpoint()
-        visited = visited.unionByName(nxt).checkpoint()
-        frontier = nxt
+        touched = m.join(frontier, "member").select("group").distinct()
+        groups = (touched if groups is None else touched.join(groups, "group", "left_anti")).checkpoint()
+        found = m.join(groups, "group").select("member").distinct()
+        before, frontier = frontier, written(
+            found.join(frontier, "member", "left_anti").join(before, "member", "left_anti"), level)
     m.unpersist()
-    return visited
+    kind = frontier.schema["member"].dataType.simpleString()
+    return spark.read.schema(f"member {kind}, hops int").parquet(folder)
 
 
-def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float | None = None,
-                      max_iter: int = 500) -> DataFrame:
+def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float | None = None) -> DataFrame:
     """PageRank over the co-membership graph weighted by shared groups.
 
     Weight w(a, b) is the number of groups holding both a != b. The update
@@ -161,7 +160,7 @@ def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float
     rank = info.select("member", "W", "k", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = isolated / n
     d = damping
-    for _ in range(max_iter):
+    while True:
         share = rank.where(F.col("W") > 0).select("member", (F.col("rank") / F.col("W")).alias("share"))
         gsum = by_member.join(share, "member").groupBy("group").agg(F.sum("share").alias("gs"))
         recv = by_group.join(gsum, "group").groupBy("member").agg(F.sum("gs").alias("recv"))
@@ -178,6 +177,4 @@ def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float
         rank = new.select("member", "W", "k", F.col("new_rank").alias("rank"))
         if delta < tol:
             break
-    else:
-        raise RuntimeError("pagerank did not converge")
     return rank.select("member", "rank")

@@ -135,3 +135,9 @@ def test_pagerank_against_dense_solution(spark):
     for m in members:
         assert got[m] == pytest.approx(r[ix[m]], rel=1e-4)
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-6)
+
+
+def test_a_long_chain_of_members_is_followed_to_its_end(spark):
+    links = spark.createDataFrame([(i + k, i) for i in range(25) for k in (0, 1)], "member long, group long")
+    hops = {r["member"]: r["hops"] for r in graph.bipartite_hops(links, F.lit(0).cast("long")).collect()}
+    assert hops == {i: i for i in range(26)}
