@@ -54,22 +54,6 @@ def null_safe_equal_all(left: Sequence[Column], right: Sequence[Column]) -> Colu
     return out
 
 
-def nulls_last_order(cols: Sequence[str | Column], descending: Sequence[bool] | bool = False) -> list[Column]:
-    """Sort keys with nulls placed last, ascending or descending per column."""
-    if isinstance(descending, bool):
-        descending = [descending] * len(cols)
-    out = []
-    for c, d in zip(cols, descending):
-        c = col_of(c)
-        out.append(c.desc_nulls_last() if d else c.asc_nulls_last())
-    return out
-
-
-def greatest_first(cols: Sequence[str | Column]) -> list[Column]:
-    """Sort keys that put the greatest value first, nulls counted lowest."""
-    return [col_of(c).desc_nulls_last() for c in cols]
-
-
 def json_object(**fields: Column) -> Column:
     """A JSON object text from named columns; null fields are written as null."""
     return F.to_json(F.struct(*[col_of(v).alias(k) for k, v in fields.items()]),
@@ -108,7 +92,17 @@ def decimal_text_to_double(c: str | Column) -> Column:
     return F.when(ok, text.try_cast("double"))
 
 
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator in double, where a zero denominator counts as 1."""
-    den = F.when(denominator == 0, F.lit(1.0)).otherwise(denominator.cast("double"))
-    return numerator.cast("double") / den
+def strip_space(column: str | Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(column, r"\A\s+|\s+\z", "")
+
+
+def json_value(column: str | Column, kind: str) -> Column:
+    """JSON text as a value of type ``kind``; null unless the whole text is one valid JSON value.
+
+    The parser stops after the first value, so the text is read as the one element
+    of an array: anything that follows the value then breaks the array.
+    """
+    text = F.col(column) if isinstance(column, str) else column
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, items[0])

@@ -59,16 +59,6 @@ def cumulate_step(prev: DataFrame | None, today: DataFrame, keys: Sequence[str],
     return spark.sql(f"SELECT {keep}, {derived} FROM {{base}}", base=base)
 
 
-def collect_per_entity(df: DataFrame, keys: Sequence[str], element: Column, alias: str) -> DataFrame:
-    """One row per entity with its elements in one array, sorted by the element struct.
-
-    Put the period first in ``element`` so the array is in period order. The
-    array is bounded by the distinct elements per entity, so deduplicate to one
-    element per entity and period (or per item) first.
-    """
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias(alias))
-
-
 def snapshot_spine(per_entity: DataFrame, elements: str, period_field: str, lo: int, hi: int,
                    period_out: str) -> DataFrame:
     """Explode one row per entity into one row per period from its first period to ``hi``.

@@ -23,14 +23,14 @@ def within_after(left: DataFrame, right: DataFrame, key: str, left_ts: str, righ
     """Rows of ``left`` with a row of ``right`` of the same ``key`` whose time lies in
     [left_ts, left_ts + seconds], both ends included (a semi join).
 
-    The right side is bucketed by its time; each left row probes its own bucket
-    and the next, which together cover the whole range.
+    Each left row looks into the bucket of its own time. Right rows stand in their
+    own bucket and in the one before, so the two buckets that a range can touch
+    are covered and no left row comes back twice.
     """
     width = max(int(seconds), 1)
-    lb = left.withColumn("_b", F.explode(F.array(_bucket(F.col(left_ts), width),
-                                                 _bucket(F.col(left_ts), width) + 1)))
-    rb = right.select(F.col(key).alias("_rk"), F.col(right_ts).alias("_rt"),
-                      _bucket(F.col(right_ts), width).alias("_rb"))
+    own = _bucket(F.col(right_ts), width)
+    lb = left.withColumn("_b", _bucket(F.col(left_ts), width))
+    rb = right.select(F.col(key).alias("_rk"), F.col(right_ts).alias("_rt"), F.explode(F.array(own, own - 1)).alias("_rb"))
     cond = ((lb[key] == rb["_rk"]) & (lb["_b"] == rb["_rb"]) & (rb["_rt"] >= lb[left_ts])
             & (rb["_rt"] <= lb[left_ts] + F.expr(f"INTERVAL {width} SECONDS")))
     return lb.join(rb, cond, "left_semi").drop("_b")

@@ -7,9 +7,10 @@ such a load over a partitioned Parquet table:
 * the previous period's partition is read back from storage, which also cuts
   the lineage, so the plan of every step stays one join deep;
 * each step's output is key-checked, then written over its own partition only;
-* a marker per finished period records progress. A rerun resumes at the first
-  period without a marker and recomputes every period after it, since those
-  depend on it; a period is never skipped.
+* a marker per finished period records progress. A stopped load resumes at the
+  first period without a marker and recomputes every period after it, since
+  those depend on it; a period is never skipped. A load that starts over keeps
+  markers of its own, so one stopped midway isn't taken as complete.
 """
 
 from __future__ import annotations
@@ -35,13 +36,28 @@ def progress_dir(table: str) -> str:
     return f"{table.rstrip('/')}/{PROGRESS}"
 
 
+def latest_load(spark: SparkSession, table: str) -> str | None:
+    """Folder with the markers of the last load that was started, None before the first."""
+    loads = sorted(n for n in list_names(spark, progress_dir(table)) if n.startswith("load-"))
+    return f"{progress_dir(table)}/{loads[-1]}" if loads else None
+
+
+def start_load(spark: SparkSession, table: str) -> str:
+    """Begin a load with no finished period; markers of earlier loads no longer count."""
+    last = latest_load(spark, table)
+    folder = f"{progress_dir(table)}/load-{int(last.rpartition('-')[2]) + 1 if last else 1:06d}"
+    touch(spark, f"{folder}/started")
+    return folder
+
+
 def completed(spark: SparkSession, table: str) -> set[str]:
-    """Periods of ``table`` recorded as finished."""
-    return {n[:-len(".done")] for n in list_names(spark, progress_dir(table)) if n.endswith(".done")}
+    """Periods of ``table`` that the latest load recorded as finished."""
+    last = latest_load(spark, table)
+    return {n[:-len(".done")] for n in list_names(spark, last) if n.endswith(".done")} if last else set()
 
 
 def mark_done(spark: SparkSession, table: str, period) -> None:
-    touch(spark, f"{progress_dir(table)}/{partition_text(period)}.done")
+    touch(spark, f"{latest_load(spark, table) or start_load(spark, table)}/{partition_text(period)}.done")
 
 
 def partition_ready(spark: SparkSession, table: str, column: str, period) -> bool:
@@ -88,7 +104,9 @@ def fold_periods(spark: SparkSession, table: str, schema: T.StructType, column:
     ends the run after that period, as an interrupted run would.
     """
     periods = list(periods)
-    done = completed(spark, table) if resume else set()
+    if not resume:
+        start_load(spark, table)
+    done = completed(spark, table)
     start = 0
     while start < len(periods) and partition_text(periods[start]) in done:
         start += 1

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimstack.functions.columns import json_object
-from dimstack.sources.warehouse import new_run_dir
+from dimstack.sources.warehouse import new_run_dir, shared_root
 
 
 def vertices(df: DataFrame, identifier: Column, vertex_type: str, **props: Column) -> DataFrame:
@@ -72,6 +72,7 @@ def bipartite_components(memberships: DataFrame) -> DataFrame:
     the plan never grows. Returns ``member, component, component_size``:
     the component is the smallest member id reachable.
     """
+    shared_root(memberships.sparkSession)
     m = memberships.select("member", "group").where(F.col("member").isNotNull()).distinct()
     m = m.persist(StorageLevel.MEMORY_AND_DISK)
     edges_ = m.where(F.col("group").isNotNull())
@@ -142,6 +143,7 @@ def weighted_pagerank(memberships: DataFrame, damping: float = 0.85, tol: float
     step's plan is the same few joins over stored tables; one aggregate over
     the stored ranks yields both the change and the next dangling mass.
     """
+    shared_root(memberships.sparkSession)
     m = memberships.select("member", "group").where(F.col("member").isNotNull()).distinct()
     sizes = m.where(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("_gs"))
     mg = m.where(F.col("group").isNotNull()).join(sizes, "group")

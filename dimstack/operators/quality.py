@@ -95,8 +95,3 @@ def table_diff(a: DataFrame, b: DataFrame, left: str = "left_only", right: str =
     b = b.select(*cols)
     return (a.exceptAll(b).select(F.lit(left).alias("side"), *cols)
             .unionByName(b.exceptAll(a).select(F.lit(right).alias("side"), *cols)))
-
-
-def distinct_count(df: DataFrame, cols: Sequence[str | Column]) -> Column:
-    """Aggregate expression: number of distinct non-null tuples of ``cols``."""
-    return F.count_distinct(*[col_of(c) for c in cols])

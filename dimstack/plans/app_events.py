@@ -10,15 +10,17 @@ arrival time, or an unknown event type.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstack.functions.columns import decimal_text_to_double
+from dimstack.functions.columns import decimal_text_to_double, json_value
 from dimstack.operators import events as ev
 from dimstack.operators.quality import assert_unique_key, keep_first
 from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import write_partitioned, new_run_dir, read_table
+from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_table, write_partitioned
 
 # The event types the app emits.
 EVENT_TYPES = ("page_view", "login", "logout", "search", "add_to_cart", "notification_sent",
@@ -59,7 +61,7 @@ def to_facts(kept: DataFrame) -> DataFrame:
     evt = F.lower(F.trim(F.col("evt")))
     amount = F.when(evt == "purchase", decimal_text_to_double("amount_txt"))
     # One parse of the JSON text per row for all three fields.
-    props = F.from_json("props", "session string, lang string, nid string")
+    props = json_value("props", "struct<session:string,lang:string,nid:string>")
     return kept.select(
         "log_id", F.col("uid").alias("user_id"), F.col("dev_id").alias("device_id"),
         evt.alias("event_type"), F.col("ts_client").alias("event_time"),
@@ -77,13 +79,22 @@ def clean_app_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return facts, quarantine
 
 
-def app_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    facts, _ = clean_app_log(read_source(spark, sf_dir, "app_log"))
-    return facts
+def app_facts(spark: SparkSession, sf_dir: str, through: str = "props") -> DataFrame:
+    """The clean facts, reading the raw columns up to ``through`` only.
+
+    Copies of an event are ordered column by column, so what the kept copy has in
+    the first columns doesn't depend on later ones. Facts made from columns that
+    weren't read are null.
+    """
+    raw = read_source(spark, sf_dir, "app_log")
+    read = raw.columns[: max(raw.columns.index(through), raw.columns.index("ts_server")) + 1]
+    kept = first_delivery(raw.select(*read)).where(quarantine_reason().isNull())
+    return to_facts(kept.select(*[F.col(c) if c in read else F.lit(None).cast(raw.schema[c].dataType).alias(c)
+                                  for c in raw.columns]))
 
 
-def write_facts(facts: DataFrame, quarantine: DataFrame, run: str, dates: list | None = None) -> str:
-    """Write facts partitioned by event_date (only the dates present are replaced) and the quarantine."""
+def write_facts(facts: DataFrame, quarantine: DataFrame, run: str) -> str:
+    """Write all facts partitioned by event_date, and the quarantine."""
     assert_unique_key(facts, ["log_id"], "fct_app_events")
     path = f"{run}/fct_app_events"
     write_partitioned(facts, path, "event_date", dynamic=True)
@@ -91,6 +102,19 @@ def write_facts(facts: DataFrame, quarantine: DataFrame, run: str, dates: list |
     return path
 
 
+def write_day(raw: DataFrame, run: str, day: dt.date) -> str:
+    """Replace the facts and the quarantined rows of one day, also where none are left.
+
+    Only events with a copy dated that day can belong to it, so only their copies
+    are compared. A row without an event time belongs to the day it arrived.
+    """
+    dated = F.coalesce(F.to_date("ts_client"), F.to_date("ts_server")) == F.lit(day)
+    facts, quarantine = clean_app_log(raw.join(raw.where(dated).select("log_id").distinct(), "log_id", "left_semi"))
+    overwrite_partition(facts.where(F.col("event_date") == F.lit(day)), f"{run}/fct_app_events", "event_date", day)
+    overwrite_partition(quarantine.where(dated), f"{run}/fct_app_events_quarantine", "load_date", day)
+    return f"{run}/fct_app_events"
+
+
 def app_log_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean event facts from the raw log, written partitioned by event_date; read back."""
     run = new_run_dir(spark, "app_events")
@@ -103,14 +127,14 @@ def app_log_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Events, distinct users and anonymous events per event date."""
-    return (app_facts(spark, sf_dir).groupBy("event_date")
+    return (app_facts(spark, sf_dir, "ts_server").groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("dau"),
                  F.count_if(F.col("user_id").isNull()).alias("anonymous_events")))
 
 
 def daily_active_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct users and devices per day from HyperLogLog++ sketches (1% relative error)."""
-    return (app_facts(spark, sf_dir).groupBy("event_date")
+    return (app_facts(spark, sf_dir, "ts_server").groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.approx_count_distinct("user_id", 0.01).alias("dau_approx"),
                  F.approx_count_distinct("device_id", 0.01).alias("devices_approx")))
@@ -118,7 +142,7 @@ def daily_active_users_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def variant_reach_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Notifications and approximate distinct users reached per variant."""
-    sent = app_facts(spark, sf_dir).where((F.col("event_type") == "notification_sent") & F.col("user_id").isNotNull())
+    sent = app_facts(spark, sf_dir, "variant").where((F.col("event_type") == "notification_sent") & F.col("user_id").isNotNull())
     return (sent.groupBy("variant").agg(F.count(F.lit(1)).alias("notifications"),
                                         F.approx_count_distinct("user_id", 0.01).alias("users_approx")))
 
@@ -130,7 +154,7 @@ def top_viewed_products_approx(spark: SparkSession, sf_dir: str, k: int = 20) ->
     per product it sees and the shuffle carries one partial count per product
     and task, so the counts are exact, well inside the allowed error.
     """
-    views = app_facts(spark, sf_dir).where((F.col("event_type") == "page_view") & F.col("url").rlike(r"^/p/[0-9]+$"))
+    views = app_facts(spark, sf_dir, "url").where((F.col("event_type") == "page_view") & F.col("url").rlike(r"^/p/[0-9]+$"))
     pid = F.regexp_extract("url", r"^/p/([0-9]+)$", 1).try_cast("long")
     return (views.select(pid.alias("product_id")).where(F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("views_approx"))
@@ -159,12 +183,12 @@ def notification_funnel_df(facts: DataFrame, minutes: int = 5) -> DataFrame:
 
 def notification_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Notification funnel per test variant with five-minute steps."""
-    return notification_funnel_df(app_facts(spark, sf_dir))
+    return notification_funnel_df(app_facts(spark, sf_dir, "variant"))
 
 
 def variant_click_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two-proportion z-test of each variant's click rate against all other variants pooled."""
-    f = notification_funnel_df(app_facts(spark, sf_dir)).where(F.col("variant").isNotNull())
+    f = notification_funnel_df(app_facts(spark, sf_dir, "variant")).where(F.col("variant").isNotNull())
     total_n = f.agg(F.sum("sent")).scalar()
     total_c = f.agg(F.sum("clicked")).scalar()
     n_v, c_v = F.col("sent").cast("double"), F.col("clicked").cast("double")
@@ -177,7 +201,7 @@ def variant_click_test(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def purchase_revenue_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases, priced purchases, revenue and buyers per day and variant."""
-    p = app_facts(spark, sf_dir).where(F.col("event_type") == "purchase")
+    p = app_facts(spark, sf_dir, "amount_txt").where(F.col("event_type") == "purchase")
     return (p.groupBy("event_date", "variant")
             .agg(F.count(F.lit(1)).alias("purchases"), F.count("amount").alias("priced"),
                  F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
@@ -186,7 +210,7 @@ def purchase_revenue_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per event day: events, arrivals over an hour and over a day late, negative lags, the largest lag."""
-    f = app_facts(spark, sf_dir)
+    f = app_facts(spark, sf_dir, "ts_server")
     lag_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("arrival_time"))
     return (f.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
@@ -199,7 +223,7 @@ def late_arrival_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sessionize_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sessions of each user's events, split by more than thirty minutes of inactivity."""
-    f = app_facts(spark, sf_dir).where(F.col("user_id").isNotNull())
+    f = app_facts(spark, sf_dir, "ts_server").where(F.col("user_id").isNotNull())
     return ev.sessionize(f.select("user_id", "event_time", "event_type"), "user_id", "event_time", 30 * 60,
                          aggs=[F.count(F.lit(1)).alias("events"),
                                F.count_if(F.col("event_type") == "page_view").alias("page_views"),
@@ -209,13 +233,11 @@ def sessionize_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 def props_attribute_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fact's JSON properties as a map, unpacked to one row per property (last value of a key wins)."""
     raw = read_source(spark, sf_dir, "app_log")
-    facts, _ = clean_app_log(raw)
-    kept = first_delivery(raw).select("log_id", "props")
-    entries = F.map_entries(F.from_json("props", "map<string,string>"))
+    kept = first_delivery(raw).where(quarantine_reason().isNull())
+    entries = F.map_entries(json_value("props", "map<string,string>"))
     last_only = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1),
                                                           lambda x: x["key"] == e["key"]))
-    j = facts.select("log_id").join(kept, "log_id")
-    return (j.select("log_id", F.inline(last_only))
+    return (kept.select("log_id", F.inline(last_only))
             .select("log_id", F.col("key").alias("prop_key"), F.col("value").alias("prop_value")))
 
 
@@ -224,14 +246,14 @@ def bounded_window_counts(spark: SparkSession, sf_dir: str, start: str = "2023-0
     """Events and users per type in the half-open window [start, end)."""
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    f = app_facts(spark, sf_dir).where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
+    f = app_facts(spark, sf_dir, "ts_server").where((F.col("event_time") >= lo) & (F.col("event_time") < hi))
     return f.groupBy("event_type").agg(F.count(F.lit(1)).alias("events"),
                                        F.count_distinct("user_id").alias("users"))
 
 
 def partition_completeness(spark: SparkSession, sf_dir: str, lo: str = SPAN_START, hi: str = SPAN_END) -> DataFrame:
     """Expected days whose fact partition is missing or below half the median day."""
-    counts = app_facts(spark, sf_dir).groupBy("event_date").agg(F.count(F.lit(1)).alias("n"))
+    counts = app_facts(spark, sf_dir, "ts_server").groupBy("event_date").agg(F.count(F.lit(1)).alias("n"))
     days = ev.daily_spine(lo, hi, spark)
     per_day = (days.join(counts, days["day"] == counts["event_date"], "left")
                .select(F.col("day").alias("event_date"), F.coalesce("n", F.lit(0)).cast("long").alias("row_count")))
@@ -250,7 +272,7 @@ def unique_devices(devices: DataFrame) -> DataFrame:
 
 def app_events_with_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Event facts with browser, OS and device type of their device."""
-    f = app_facts(spark, sf_dir).select("log_id", "user_id", "device_id", "event_type", "event_time")
+    f = app_facts(spark, sf_dir, "ts_server").select("log_id", "user_id", "device_id", "event_type", "event_time")
     d = unique_devices(read_source(spark, sf_dir, "devices")).select("device_id", "browser_type", "os_type", "device_type")
     return f.join(d, "device_id", "left").select("log_id", "user_id", "device_id", "event_type", "event_time",
                                                  "browser_type", "os_type", "device_type")
@@ -258,7 +280,7 @@ def app_events_with_devices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dimension_additivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per day, whether distinct users over device types add up to the distinct users overall."""
-    f = app_facts(spark, sf_dir).where(F.col("user_id").isNotNull()).select("event_date", "user_id", "device_id")
+    f = app_facts(spark, sf_dir, "ts_server").where(F.col("user_id").isNotNull()).select("event_date", "user_id", "device_id")
     types = (read_source(spark, sf_dir, "devices").groupBy("device_id")
              .agg(F.max("device_type").alias("device_type")))
     t = f.join(types, "device_id", "left").withColumn("device_type", F.coalesce("device_type", F.lit("unknown")))

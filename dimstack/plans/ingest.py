@@ -32,7 +32,7 @@ DOMAINS = (
     ("games", "game_status_text", GAME_STATUSES, None, False),
     ("game_details", "start_position", START_POSITIONS, None, True),
     ("user_snapshots", "plan", PLANS, None, False),
-    ("user_snapshots", "country", None, r"^[A-Z]{2}$", False),
+    ("user_snapshots", "country", None, r"\A[A-Z]{2}\z", False),
 )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstack.functions.columns import SCORING_THRESHOLDS, tier, tier_sql
+from dimstack.functions.columns import SCORING_THRESHOLDS, strip_space, tier, tier_sql
 from dimstack.operators import cumulative as cum
 from dimstack.operators import scd
 from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready, run_step
@@ -312,7 +312,7 @@ def players_growth_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_master_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One master row per trimmed player name with the latest known value of each attribute."""
-    raw = read_source(spark, sf_dir, "player_seasons").withColumn("player_name", F.trim("player_name"))
+    raw = read_source(spark, sf_dir, "player_seasons").withColumn("player_name", strip_space("player_name"))
     attrs = ("height", "weight", "college", "country", "draft_year", "draft_round", "draft_number")
     return (raw.where(F.col("player_name").isNotNull()).groupBy("player_name")
             .agg(*scd.latest_values(raw, ["player_name"], "season", attrs),
@@ -477,7 +477,7 @@ SELECT CAST(season AS INTEGER) AS season, state, count(*) AS players FROM st GRO
 """
 
 MASTER_DATA_SQL = """
-WITH p AS (SELECT trim(player_name) AS player_name, * EXCLUDE (player_name) FROM player_seasons
+WITH p AS (SELECT trim(player_name, E' \t\n\r\x0B\f') AS player_name, * EXCLUDE (player_name) FROM player_seasons
            WHERE player_name IS NOT NULL)
 SELECT player_name,
   arg_max(height, (season, height)) FILTER (WHERE height IS NOT NULL) AS height,

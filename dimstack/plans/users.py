@@ -150,7 +150,7 @@ def user_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def purchases_point_in_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each purchase with the buyer's plan and country valid on the purchase date."""
-    facts = app_events.app_facts(spark, sf_dir)
+    facts = app_events.app_facts(spark, sf_dir, "amount_txt")
     buys = facts.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull()) \
         .select("log_id", "user_id", "event_time", "event_date", "amount")
     versions = user_versions(clean_users(spark, sf_dir))
@@ -165,7 +165,7 @@ def user_master_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     attrs = ["country", "plan", "favorite_food", "birthday"]
     dim = clean.groupBy("user_id").agg(*scd.latest_values(clean, ["user_id"], "snapshot_date", attrs),
                                        F.min("signup_date").alias("signup_date"))
-    facts = app_events.app_facts(spark, sf_dir).where(F.col("user_id").isNotNull())
+    facts = app_events.app_facts(spark, sf_dir, "ts_server").where(F.col("user_id").isNotNull())
     seen = facts.groupBy("user_id").agg(F.min("event_time").alias("first_seen"),
                                         F.max("event_time").alias("last_seen"),
                                         F.count_distinct("device_id").alias("devices"))
@@ -213,7 +213,7 @@ def users_cumulative_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the cumulative user table day by day over 2023-01-01..2023-03-31; all snapshots."""
     from dimstack.sources.warehouse import stage
     run = new_run_dir(spark, "user_activity")
-    active = stage(activity_days(app_events.app_facts(spark, sf_dir)), f"{run}/activity_days", "event_date")
+    active = stage(activity_days(app_events.app_facts(spark, sf_dir, "ts_server")), f"{run}/activity_days", "event_date")
     table = f"{run}/user_activity_cumulated"
     fold_periods(spark, table, ACTIVITY_SCHEMA, "snapshot_date", _days(ACTIVITY_START, ACTIVITY_END),
                  lambda prev, d: activity_step(prev, active, d), ["user_id", "snapshot_date"],
@@ -223,7 +223,7 @@ def users_cumulative_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_activity_l7_l28(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Active days in the last 7 and 28 days of the 2023-03-31 snapshot's history."""
-    snap = activity_snapshot(activity_days(app_events.app_facts(spark, sf_dir)), ACTIVITY_END)
+    snap = activity_snapshot(activity_days(app_events.app_facts(spark, sf_dir, "ts_server")), ACTIVITY_END)
     d7, d28 = ACTIVITY_END - dt.timedelta(days=6), ACTIVITY_END - dt.timedelta(days=27)
     n7 = F.size(F.filter("dates_active", lambda x: x >= F.lit(d7))).cast("int")
     n28 = F.size(F.filter("dates_active", lambda x: x >= F.lit(d28))).cast("int")
@@ -234,7 +234,7 @@ def user_activity_l7_l28(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_growth_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily new, retained, churned, resurrected and stale users."""
-    active = activity_days(app_events.app_facts(spark, sf_dir))
+    active = activity_days(app_events.app_facts(spark, sf_dir, "ts_server"))
     states = cum.growth_states(active, ["user_id"], "event_date", ACTIVITY_END, step_days=True)
     return (states.groupBy(F.col("event_date").alias("activity_date"), "state")
             .agg(F.count(F.lit(1)).alias("users")))
@@ -242,7 +242,7 @@ def user_growth_accounting(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_retention_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Of users first active in a week, how many are active in each later week of the range."""
-    active = activity_days(app_events.app_facts(spark, sf_dir))
+    active = activity_days(app_events.app_facts(spark, sf_dir, "ts_server"))
     weeks = active.select("user_id", F.date_trunc("week", "event_date").cast("date").alias("week")).distinct()
     cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -269,9 +269,7 @@ def nightly_load(spark: SparkSession, raw_log: DataFrame, run: str, day: dt.date
     table = f"{run}/user_activity_cumulated"
     if not partition_ready(spark, table, "snapshot_date", day - dt.timedelta(days=1)):
         raise MissingPeriod(f"the user activity snapshot of {day - dt.timedelta(days=1)} is missing")
-    facts, quarantine = app_events.clean_app_log(raw_log)
-    day_facts = facts.where(F.col("event_date") == F.lit(day))
-    path = app_events.write_facts(day_facts, quarantine.where(F.coalesce(F.to_date("ts_client"), F.to_date("ts_server")) == F.lit(day)), run)
+    path = app_events.write_day(raw_log, run, day)
     written = read_table(spark, path, app_events.FACT_SCHEMA).where(F.col("event_date") == F.lit(day))
     active = activity_days(written, day, day)
     run_step(spark, table, ACTIVITY_SCHEMA, "snapshot_date", day, day - dt.timedelta(days=1),

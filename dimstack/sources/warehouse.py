@@ -74,18 +74,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
-    """Full paths of data files anywhere below ``folder``."""
-    fs = _fs(spark, folder)
-    it = fs.listFiles(_jvm_path(spark, folder), True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath().toString()
-        if p.endswith(suffix):
-            out.append(p)
-    return sorted(out)
-
-
 # ------------------------------------------------------------------ partitions
 
 def partition_text(value) -> str:
@@ -112,16 +100,6 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value) -> str:
     return target
 
 
-def completed_partitions(spark: SparkSession, table: str, column: str) -> list[str]:
-    """Partition values of ``table`` whose write finished (a _SUCCESS marker exists)."""
-    out = []
-    prefix = f"{column}="
-    for name in list_names(spark, table):
-        if name.startswith(prefix) and path_exists(spark, f"{table}/{name}/_SUCCESS"):
-            out.append(name[len(prefix):])
-    return out
-
-
 def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet table with its full schema, partition columns included.
 

@@ -57,7 +57,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 def raw_log_stream(spark: SparkSession, folder: str, glob: str = "app_log*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw log files of ``folder`` as a stream, oldest file first."""
+    """The raw log files of ``folder`` as a stream, oldest file first. ``folder`` may be a single file, too."""
     reader = (spark.readStream.schema(SCHEMAS["app_log"]).option("pathGlobFilter", glob)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
@@ -80,27 +80,29 @@ def read_facts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def fact_stream(spark: SparkSession, out: str) -> DataFrame:
-    """The ingested facts as a stream (new files as they are committed)."""
+    """The ingested facts as a stream (new files as they are committed; files that a replayed batch replaced are passed over)."""
     return (spark.readStream.schema(FACT_TABLE_SCHEMA).option("basePath", f"{out}/fct_app_events")
+            .option("ignoreMissingFiles", "true")
             .parquet(f"{out}/fct_app_events"))
 
 
 def window_counts(spark: SparkSession, out: str, result: str, checkpoint: str, minutes: int = 5) -> None:
-    """Events and distinct users per ``minutes`` window and event type, state kept in ``checkpoint``.
+    """Events and distinct users per ``minutes`` window and event type, kept up to date by day.
 
-    No watermark: late events still update their window, so the final table
-    equals the batch count. Each trigger rewrites the result table whole.
+    New facts only tell which days changed. Those days are counted anew from the
+    fact table, so late events and facts written twice by a replayed batch leave
+    the right counts, and no state grows with the stream. ``minutes`` divides a day.
     """
-    agg = (fact_stream(spark, out)
-           .groupBy(F.window("event_time", f"{minutes} minutes"), "event_type")
-           .agg(F.count(F.lit(1)).alias("events"), F.collect_set("user_id").alias("_users")))
-
     def publish(df: DataFrame, _bid: int) -> None:
-        (df.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   "event_type", "events", F.size("_users").cast("long").alias("users"))
-         .write.mode("overwrite").parquet(result))
-
-    q = (agg.writeStream.outputMode("complete").foreachBatch(publish)
+        days = df.select("event_date").distinct()
+        counts = (read_facts(spark, out).join(days, "event_date", "left_semi")
+                  .groupBy("event_date", F.window("event_time", f"{minutes} minutes"), "event_type")
+                  .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")))
+        _write_dynamic(counts.select("event_date", F.col("window.start").alias("window_start"),
+                                     F.col("window.end").alias("window_end"), "event_type", "events", "users"),
+                       result, ["event_date"])
+
+    q = (fact_stream(spark, out).writeStream.foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -130,21 +132,21 @@ def sessions(spark: SparkSession, out: str, result: str, checkpoint: str, gap_mi
 def app_log_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the raw log into the event fact table; the table after the stream is consumed."""
     run = new_run_dir(spark, "app_log_stream")
-    ingest(spark, sf_dir, run, f"{run}/_checkpoint_ingest", glob="app_log.parquet")
+    ingest(spark, f"{sf_dir}/app_log.parquet", run, f"{run}/_checkpoint_ingest", glob="*.parquet")
     return read_facts(spark, run)
 
 
 def event_counts_stream_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streaming five-minute event counts per type over the ingested facts."""
     run = new_run_dir(spark, "event_windows")
-    ingest(spark, sf_dir, run, f"{run}/_checkpoint_ingest", glob="app_log.parquet")
+    ingest(spark, f"{sf_dir}/app_log.parquet", run, f"{run}/_checkpoint_ingest", glob="*.parquet")
     window_counts(spark, run, f"{run}/event_counts_5min", f"{run}/_checkpoint_windows")
-    return spark.read.parquet(f"{run}/event_counts_5min")
+    return spark.read.parquet(f"{run}/event_counts_5min").drop("event_date")
 
 
 def streaming_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sessions emitted by a streaming session window with a six-hour lateness limit."""
     run = new_run_dir(spark, "stream_sessions")
-    ingest(spark, sf_dir, run, f"{run}/_checkpoint_ingest", glob="app_log.parquet")
+    ingest(spark, f"{sf_dir}/app_log.parquet", run, f"{run}/_checkpoint_ingest", glob="*.parquet")
     sessions(spark, run, f"{run}/sessions", f"{run}/_checkpoint_sessions")
     return spark.read.parquet(f"{run}/sessions")

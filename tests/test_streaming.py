@@ -1,5 +1,7 @@
 """Streaming ingestion: a stopped and restarted stream ends with the batch job's tables."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from dimstack.plans import app_events as E
@@ -13,7 +15,6 @@ def _split_log(spark, src_dir, folder, parts):
     ranked = raw.withColumn("_part", F.ntile(parts).over(
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ts_server", "log_id")))
     import glob
-    import os
     os.makedirs(folder)
     for p in range(1, parts + 1):
         tmp = f"{folder}/_part{p}"
@@ -23,7 +24,6 @@ def _split_log(spark, src_dir, folder, parts):
 
 
 def test_restart_gives_the_batch_tables(spark, scratch):
-    import os
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     staged = f"{scratch}/all"
     _split_log(spark, src, staged, 4)
@@ -44,7 +44,7 @@ def test_restart_gives_the_batch_tables(spark, scratch):
     assert 0 < first < streamed.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     S.window_counts(spark, out, f"{scratch}/win", f"{scratch}/ck_win")
-    win = spark.read.parquet(f"{scratch}/win")
+    win = spark.read.parquet(f"{scratch}/win").drop("event_date")
     expect = (batch.groupBy(F.window("event_time", "5 minutes"), "event_type")
               .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
               .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -53,7 +53,6 @@ def test_restart_gives_the_batch_tables(spark, scratch):
 
 
 def test_replayed_batch_is_idempotent(spark, scratch):
-    import os
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     raw = read_source(spark, src, "app_log")
     S.ingest_batch(raw, 0, scratch)
@@ -62,3 +61,14 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     got = S.read_facts(spark, scratch)
     batch = E.app_facts(spark, src)
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def test_a_replayed_batch_leaves_window_counts_right_and_the_log_may_be_a_folder(spark, scratch):
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    raw = read_source(spark, src, "app_log")
+    raw.repartition(3).write.parquet(f"{scratch}/raw/app_log.parquet")
+    S.ingest(spark, f"{scratch}/raw/app_log.parquet", scratch, f"{scratch}/ck", glob="*.parquet")
+    for _ in range(2):
+        S.window_counts(spark, scratch, f"{scratch}/win", f"{scratch}/ck_win")
+        assert spark.read.parquet(f"{scratch}/win").agg(F.sum("events")).first()[0] == E.app_facts(spark, src).count()
+        S.ingest_batch(raw, 0, scratch)
