@@ -230,15 +230,36 @@ def sessionize_events(spark: SparkSession, sf_dir: str) -> DataFrame:
                                F.count_if(F.col("event_type") == "purchase").alias("purchases")])
 
 
-def props_attribute_map(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each fact's JSON properties as a map, unpacked to one row per property (last value of a key wins)."""
-    raw = read_source(spark, sf_dir, "app_log")
+def event_properties(raw: DataFrame) -> DataFrame:
+    """One row per fact and JSON property, the last value where a key repeats in one text.
+
+    Returns ``log_id, user_id, event_time, prop_key, prop_value``.
+    """
     kept = first_delivery(raw).where(quarantine_reason().isNull())
     entries = F.map_entries(json_value("props", "map<string,string>"))
     last_only = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1),
                                                           lambda x: x["key"] == e["key"]))
-    return (kept.select("log_id", F.inline(last_only))
-            .select("log_id", F.col("key").alias("prop_key"), F.col("value").alias("prop_value")))
+    return (kept.select("log_id", "uid", "ts_client", F.inline(last_only))
+            .toDF("log_id", "user_id", "event_time", "prop_key", "prop_value"))
+
+
+def props_attribute_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each fact's JSON properties as a map, unpacked to one row per property (last value of a key wins)."""
+    return event_properties(read_source(spark, sf_dir, "app_log")).select("log_id", "prop_key", "prop_value")
+
+
+def latest_properties(properties: DataFrame) -> DataFrame:
+    """One map per user with the latest known value of each property; at equal times the greatest log_id wins."""
+    known = properties.where(F.col("user_id").isNotNull() & F.col("prop_value").isNotNull())
+    latest = known.groupBy("user_id", "prop_key").agg(F.max_by("prop_value", F.struct("event_time", "log_id")).alias("value"))
+    return (latest.groupBy("user_id")
+            .agg(F.map_from_entries(F.collect_list(F.struct("prop_key", "value"))).alias("attributes"))
+            .select("user_id", "attributes", F.size("attributes").alias("n_attributes")))
+
+
+def user_attribute_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The loosely defined event properties packed into one map per user."""
+    return latest_properties(event_properties(read_source(spark, sf_dir, "app_log")))
 
 
 def bounded_window_counts(spark: SparkSession, sf_dir: str, start: str = "2023-02-01 00:00:00",
