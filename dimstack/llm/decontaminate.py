@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.words import shingle_hashes, slices, texts_of
+from dimstack.llm.words import distinct, shingle_hashes, slices, texts_of
 
 THRESHOLD = 0.6
 """Least BM25 score of a passage, as a share of what the item's own text would score."""
@@ -73,12 +73,14 @@ class Bm25Index:
         passage, term = passage[able[passage]], term[able[passage]]
         # By block: add up the largest weights that each block has for the passage's terms.
         at, counts = expand(self.block_starts, term)
-        keys, which = np.unique(np.repeat(passage, counts) * self.blocks + self.block_id[at], return_inverse=True)
-        keys = keys[np.bincount(which, self.block_top[at], minlength=len(keys)) >= THRESHOLD]
+        cells = np.repeat(passage * self.blocks, counts) + self.block_id[at]
+        may_hold = np.bincount(cells, self.block_top[at], minlength=n * self.blocks) >= THRESHOLD
+        left = may_hold.reshape(n, -1).any(1)[passage] if self.blocks else np.zeros(len(passage), bool)
+        passage, term = passage[left], term[left]
         # In full: the postings of the blocks that are left.
         at, counts = expand(self.starts, term)
         owner, item = np.repeat(passage, counts), self.post_item[at]
-        held = np.isin(owner * self.blocks + item // BLOCK, keys)
+        held = may_hold[owner * self.blocks + item // BLOCK]
         found, which = np.unique(owner[held] * len(self.ids) + item[held], return_inverse=True)
         found = found[np.bincount(which, self.weight[at[held]], minlength=len(found)) >= THRESHOLD]
         return np.divmod(found, max(1, len(self.ids)))
@@ -107,7 +109,7 @@ def _leaks(index: Bm25Index, column: pa.Array) -> Iterator[tuple[int, int]]:
     before = step > first[row]
     passage, term = np.concatenate([step, step[before] - 1]), np.concatenate([term, term[before]])
     able = np.bincount(passage, index.top[term], minlength=per_row.sum()) >= THRESHOLD
-    pairs = np.unique(passage[able[passage]] * len(index.terms) + term[able[passage]])
+    pairs = distinct(passage[able[passage]] * len(index.terms) + term[able[passage]])
     passages, items = index.search(*np.divmod(pairs, len(index.terms)), per_row.sum())
     for p, item in zip(passages.tolist(), items.tolist()):
         r = int(np.searchsorted(first, p, "right")) - 1

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.words import Texts, slices, texts_of
+from dimstack.llm.words import WIDE_SLICE_BYTES, Texts, slices, texts_of
 
 LONGEST_PIECE = 8
 """Longest piece in bytes."""
@@ -165,7 +165,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = shared.value
-        for part in (s for b in batches for s in slices(b)):
+        for part in (s for b in batches for s in slices(b, size=WIDE_SLICE_BYTES)):
             lettered = pc.fill_null(pc.match_substring_regex(part["text"], r"\pL"), False).to_numpy(zero_copy_only=False)
             names, score = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
             if held.names and lettered.any():

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.words import mix, slices, texts_of, whole_groups
+from dimstack.llm.words import WIDE_SLICE_BYTES, mix, slices, texts_of, whole_groups
 from dimstack.sources.warehouse import new_run_dir, stage
 
 LEVEL_BASE = 1.5
@@ -63,7 +63,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(np.full(len(grams), pair)), pa.array(grams.view(np.int64)), pa.array(n)], ["pair", "gram", "n"])
         held.clear()
 
-    for part in (s for b in batches for s in slices(b)):
+    for part in (s for b in batches for s in slices(b, size=WIDE_SLICE_BYTES)):
         tokens, offsets = _tokens(part["text"])
         held.append((tokens, _pairs(tokens, offsets)))
         if sum(len(x) for x, _ in held) > COUNT_TOKENS:
@@ -178,7 +178,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, frequent_words, frequent_counts = model.value
-        for part in (s for b in batches for s in slices(b)):
+        for part in (s for b in batches for s in slices(b, size=WIDE_SLICE_BYTES)):
             tokens, offsets = _tokens(part["text"])
             distinct, which = np.unique(tokens, return_inverse=True)
             at = np.minimum(np.searchsorted(frequent_words, distinct), max(0, len(frequent_words) - 1))

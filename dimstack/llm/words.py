@@ -15,8 +15,10 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
-"""Texts are handled in slices of about this many bytes, which bounds memory."""
+SLICE_BYTES = 1 << 20
+"""Texts are handled in slices of about this many bytes. Arrays of eight bytes for each byte then still fit a cache."""
+WIDE_SLICE_BYTES = 5 << 19
+"""For work on the distinct words of a slice, which a larger slice repeats less."""
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
@@ -53,6 +55,12 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order, by one sort."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
+
+
 @dataclass
 class Texts:
     """Some rows' texts: their bytes on end, and where each row starts (one more entry closes the last)."""
@@ -128,10 +136,10 @@ def texts_of(column: pa.Array, fold_case: bool = False) -> Texts:
     return Texts(held, rows - rows[0] if len(column) else np.zeros(1, np.int64), fold_case)
 
 
-def slices(batch: pa.RecordBatch, column: str | int = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about SLICE_BYTES of text each; a longer text stands alone."""
+def slices(batch: pa.RecordBatch, column: str | int = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``size`` bytes of text each; a longer text stands alone."""
     sizes = np.diff(texts_of(batch.column(column)).rows)
-    part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    part = (np.cumsum(sizes) - sizes) // size
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for start, end in zip(edges, edges[1:]):
         if end > start:
