@@ -59,6 +59,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_jvm_path(spark, path)))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return bool(_fs(spark, path).getFileStatus(_jvm_path(spark, path)).isDirectory())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create (or replace) an empty marker file."""
     out = _fs(spark, path).create(_jvm_path(spark, path), True)

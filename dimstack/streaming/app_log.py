@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from dimstack.plans.app_events import FACT_SCHEMA, first_delivery, quarantine_reason, to_facts
 from dimstack.sources.tables import SCHEMAS
-from dimstack.sources.warehouse import write_partitioned, new_run_dir, path_exists, read_table
+from dimstack.sources.warehouse import write_partitioned, is_folder, new_run_dir, path_exists, read_table
 
 EPOCH_COL = "ingest_batch"
 FACT_TABLE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(EPOCH_COL, T.LongType())])
@@ -57,7 +57,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
 
 def raw_log_stream(spark: SparkSession, folder: str, glob: str = "app_log*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw log files of ``folder`` as a stream, oldest file first. ``folder`` may be a single file, too."""
+    """The raw log files of ``folder`` as a stream, oldest file first."""
     reader = (spark.readStream.schema(SCHEMAS["app_log"]).option("pathGlobFilter", glob)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
@@ -74,6 +74,13 @@ def ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, glob: st
     q.awaitTermination()
 
 
+def ingest_table(spark: SparkSession, sf_dir: str, run: str) -> None:
+    """Ingest the table ``app_log``, which is one file or a folder of part files."""
+    table = f"{sf_dir}/app_log.parquet"
+    folder, glob = (table, "*.parquet") if is_folder(spark, table) else (sf_dir, "app_log.parquet")
+    ingest(spark, folder, run, f"{run}/_checkpoint_ingest", glob=glob)
+
+
 def read_facts(spark: SparkSession, out: str) -> DataFrame:
     """The ingested fact table (without the batch tag)."""
     return read_table(spark, f"{out}/fct_app_events", FACT_TABLE_SCHEMA).select(*[f.name for f in FACT_SCHEMA.fields])
@@ -132,14 +139,14 @@ def sessions(spark: SparkSession, out: str, result: str, checkpoint: str, gap_mi
 def app_log_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream the raw log into the event fact table; the table after the stream is consumed."""
     run = new_run_dir(spark, "app_log_stream")
-    ingest(spark, f"{sf_dir}/app_log.parquet", run, f"{run}/_checkpoint_ingest", glob="*.parquet")
+    ingest_table(spark, sf_dir, run)
     return read_facts(spark, run)
 
 
 def event_counts_stream_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streaming five-minute event counts per type over the ingested facts."""
     run = new_run_dir(spark, "event_windows")
-    ingest(spark, f"{sf_dir}/app_log.parquet", run, f"{run}/_checkpoint_ingest", glob="*.parquet")
+    ingest_table(spark, sf_dir, run)
     window_counts(spark, run, f"{run}/event_counts_5min", f"{run}/_checkpoint_windows")
     return spark.read.parquet(f"{run}/event_counts_5min").drop("event_date")
 
@@ -147,6 +154,6 @@ def event_counts_stream_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def streaming_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sessions emitted by a streaming session window with a six-hour lateness limit."""
     run = new_run_dir(spark, "stream_sessions")
-    ingest(spark, f"{sf_dir}/app_log.parquet", run, f"{run}/_checkpoint_ingest", glob="*.parquet")
+    ingest_table(spark, sf_dir, run)
     sessions(spark, run, f"{run}/sessions", f"{run}/_checkpoint_sessions")
     return spark.read.parquet(f"{run}/sessions")

@@ -67,7 +67,7 @@ def test_a_replayed_batch_leaves_window_counts_right_and_the_log_may_be_a_folder
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     raw = read_source(spark, src, "app_log")
     raw.repartition(3).write.parquet(f"{scratch}/raw/app_log.parquet")
-    S.ingest(spark, f"{scratch}/raw/app_log.parquet", scratch, f"{scratch}/ck", glob="*.parquet")
+    S.ingest_table(spark, f"{scratch}/raw", scratch)
     for _ in range(2):
         S.window_counts(spark, scratch, f"{scratch}/win", f"{scratch}/ck_win")
         assert spark.read.parquet(f"{scratch}/win").agg(F.sum("events")).first()[0] == E.app_facts(spark, src).count()
