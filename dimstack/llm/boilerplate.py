@@ -3,8 +3,8 @@
 A HyperLogLog sketch of the sites per line hash is merged by aggregation, so a
 line on every page costs one small sketch per task. Lines whose estimate is near
 the threshold get an exact distinct count. A line counts as boilerplate only if
-it also stands between different neighbours; the lines of a document that was
-copied to many sites keep their neighbours and are left for deduplication.
+it also stands in as many different texts; a text that was copied to many sites
+as it is counts once, so its lines are left for deduplication.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 MIN_SITES = 8
 NEAR = 0.25
 """Estimates within this share of the threshold are counted exactly."""
-MIN_SURROUNDINGS = 0.5
-"""Least number of different surroundings for each time that the line occurs."""
 
 
 def _lines(text: Column) -> Column:
@@ -25,27 +23,25 @@ def _lines(text: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text",
                       min_sites: int = MIN_SITES) -> DataFrame:
-    """``line`` (hash) and ``sites`` of every line that stands on ``min_sites`` sites or more.
+    """``line`` (hash) and ``sites`` of every line on ``min_sites`` sites or more, in as many different texts.
 
-    Lines without a word are never boilerplate. A null site counts as none.
+    More documents never turn a boilerplate line back into an ordinary one. Lines
+    without a word are never boilerplate. A null site counts as none.
     """
-    hashes = docs.select(F.col(site_col).cast("string").alias("site"), F.transform(
-        _lines(F.col(text_col)), lambda x: F.when(x.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(x))).alias("h"))
-    lines = hashes.select("site", F.explode(F.transform("h", lambda x, i: F.struct(
-        x.alias("line"), F.xxhash64(F.get("h", i - 1), F.get("h", i + 1)).alias("around")))).alias("x")
-    ).select("site", "x.line", "x.around").where("line is not null")
+    lines = docs.select(F.col(site_col).cast("string").alias("site"), F.xxhash64(text_col).alias("text"), F.explode(F.transform(
+        _lines(F.col(text_col)), lambda x: F.when(x.rlike(r"[^\x20\x09-\x0D]"), F.xxhash64(x)))).alias("line")
+    ).where("line is not null and site is not null")
 
     spread = (lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12))).alias("sites"))
               .where(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint())
     near = spread.where(F.col("sites") <= min_sites * (1 + NEAR))
-    exact = (lines.join(near.select("line"), "line", "left_semi").where("site is not null")
+    exact = (lines.join(near.select("line"), "line", "left_semi")
              .groupBy("line", "site").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("exact")))
-    surroundings = (lines.join(spread.select("line"), "line", "left_semi")
-                    .groupBy("line", "around").agg(F.count("*").alias("n"))
-                    .groupBy("line").agg((F.count("*") / F.sum("n")).alias("varied")))
-    return (spread.join(exact, "line", "left").join(surroundings, "line")
-            .select("line", F.coalesce("exact", "sites").alias("sites"), "varied")
-            .where((F.col("sites") >= min_sites) & (F.col("varied") >= MIN_SURROUNDINGS))
+    texts = (lines.join(spread.select("line"), "line", "left_semi")
+             .groupBy("line", "text").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("texts")))
+    return (spread.join(exact, "line", "left").join(texts, "line")
+            .select("line", F.coalesce("exact", "sites").alias("sites"), "texts")
+            .where((F.col("sites") >= min_sites) & (F.col("texts") >= min_sites))
             .select("line", "sites"))
 
 

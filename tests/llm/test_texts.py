@@ -117,6 +117,13 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_every_line_of_a_longer_notice_goes_however_often_it_stands(spark):
+    notice = "Terms of use\nAll rights kept.\nWrite to us"
+    rows = [(i, f"own {i}\n{notice}\nlast {i}", f"site{i % 10}", None) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, line string")
+    assert {r["doc_id"]: r["text"] for r in remove_boilerplate(docs).collect()} == {i: f"own {i}\nlast {i}" for i in range(60)}
+
+
 def test_repeated_words_by_hand():
     texts = texts_of(pa.array(["a b c x a b c", "a a a a", "a b c", None]))
     assert repeated_words(texts).tolist() == [6, 4, 0, 0]
