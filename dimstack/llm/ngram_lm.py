@@ -2,11 +2,12 @@
 
 Word and word-pair counts of the training texts are rounded down to levels on a
 logarithmic scale, and a Bloom filter gets one entry for each level up to a
-gram's own. Workers hold the filter and read a count by asking for level after
-level until one is missing. Probabilities mix those of pairs and single words.
+gram's own. A count is read by asking for level after level until one is missing.
+Probabilities mix those of pairs and single words.
 
-The filter grows with the corpus up to a fixed size. Beyond it, the rarest grams
-are left out, all of one level at a time, so its error rate stays the same.
+The filter is cut into parts by gram hash, and their number grows with the texts.
+No worker holds more than one part: slices of texts send each part their distinct
+grams and get back the levels, so every gram is in the model at any corpus size.
 """
 
 from __future__ import annotations
@@ -16,26 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimstack.llm.words import WIDE_SLICE_BYTES, mix, slices, texts_of, whole_groups
+from dimstack.llm.words import WIDE_SLICE_BYTES, mix, texts_of, whole_groups
 from dimstack.sources.warehouse import new_run_dir, stage
 
 LEVEL_BASE = 1.5
 PROBES = 4
 BITS_PER_ENTRY = 10
-FILTER_BITS = 1 << 28
-"""Largest filter: 32 MB."""
-PARTS = 1 << 8
-"""Parts of the filter that are built each by one task; a gram's bits all lie in one part."""
-FREQUENT_WORDS = 1 << 19
-"""Most words whose exact counts every worker holds; counts of the others are joined."""
+PART_BYTES = 16 << 20
+"""Text for each part of the filter."""
 PAIR_WEIGHT = 0.15
 """Share of the pair model in a probability."""
-COUNT_TOKENS = 4_000_000
-"""Tokens that a task counts at once."""
 
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -53,27 +47,8 @@ def _pairs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x2545F4914F6CDD1D) + tokens)
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        for pair in (False, True):
-            grams, n = np.unique(np.concatenate([x[pair] for x in held]), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(grams), pair)), pa.array(grams.view(np.int64)), pa.array(n)], ["pair", "gram", "n"])
-        held.clear()
-
-    for part in (s for b in batches for s in slices(b, size=WIDE_SLICE_BYTES)):
-        tokens, offsets = _tokens(part["text"])
-        held.append((tokens, _pairs(tokens, offsets)))
-        if sum(len(x) for x, _ in held) > COUNT_TOKENS:
-            yield from counted()
-    if held:
-        yield from counted()
-
-
-def _level(n: Column) -> Column:
-    return (1 + F.floor(F.log(n) / math.log(LEVEL_BASE) + 1e-9)).cast("int")
+def _level(n: np.ndarray) -> np.ndarray:
+    return np.where(n > 0, 1 + np.floor(np.log(np.maximum(n, 1)) / math.log(LEVEL_BASE) + 1e-9), 0).astype(np.uint8)
 
 
 def level_count(levels: np.ndarray) -> np.ndarray:
@@ -92,48 +67,84 @@ def _places(grams: np.ndarray, level: int | np.ndarray, bits: int) -> Iterator[n
 
 
 class LogFrequencyFilter:
-    """Reads quantised counts from the parts of a Bloom filter."""
-
-    def __init__(self, parts: dict[int, bytes], bits: int):
-        self.bits = bits
-        self.held = np.zeros((PARTS, bits // 8), np.uint8)
-        for part, content in parts.items():
-            self.held[part] = np.frombuffer(content, np.uint8)
-
-    def levels(self, grams: np.ndarray, lowest: int) -> np.ndarray:
-        """Level of each gram, 0 if it has none; levels below ``lowest`` were never stored."""
-        found = np.zeros(len(grams), np.int64)
-        left, level = np.arange(len(grams)), lowest
+    """A Bloom filter that gives back the levels of the grams it was made of."""
+
+    def __init__(self, grams: np.ndarray, levels: np.ndarray):
+        self.held = np.zeros(max(1024, int(levels.sum(dtype=np.int64)) * BITS_PER_ENTRY), bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for place in _places(grams[levels >= level], level, len(self.held)):
+                self.held[place.astype(np.int64)] = True
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Level of each gram, 0 if it has none."""
+        found = np.zeros(len(grams), np.uint8)
+        left, level = np.arange(len(grams)), 1
         while len(left):
-            part = (grams[left] >> np.uint64(56)).astype(np.int64)
             there = np.ones(len(left), bool)
-            for place in _places(grams[left], level, self.bits):
-                there &= (self.held[part, (place >> np.uint64(3)).astype(np.int64)]
-                          >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            for place in _places(grams[left], level, len(self.held)):
+                there &= self.held[place.astype(np.int64)]
             left = left[there]
             found[left] = level
             level += 1
         return found
 
 
-def _build_filter(counts: DataFrame, lowest: int, bits: int) -> LogFrequencyFilter:
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "part"):
-            part, grams, level = (group[c].to_numpy() for c in ("part", "gram", "level"))
-            for number in np.unique(part).tolist():
-                own, top = grams[part == number].view(np.uint64), level[part == number]
-                held = np.zeros(bits, bool)
-                for now in range(lowest, int(top.max()) + 1):
-                    for place in _places(own[top >= now], now, bits):
-                        held[place.astype(np.int64)] = True
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number], pa.int32()), pa.array([np.packbits(held, bitorder="little").tobytes()])],
-                    ["part", "content"])
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """All rows of one key at a time, of rows sorted by it."""
+    for part in whole_groups(batches, key):
+        keys = part[key].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for start, end in zip(edges, edges[1:]):
+            yield part.slice(start, end - start)
+
+
+def _cut(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two edges."""
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [
+        None, pa.py_buffer((edges * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))])
+
+
+def _joined(column: pa.Array, kind: type | str) -> tuple[np.ndarray, np.ndarray]:
+    """What _cut has cut, and the edges."""
+    pieces = column.to_pylist()
+    edges = np.cumsum([0, *map(len, pieces)]) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(pieces), kind), edges
+
+
+def _short(grams: np.ndarray) -> np.ndarray:
+    """The upper six bytes of each hash. Pairs that these confuse are far fewer than those that the filter does."""
+    return np.ascontiguousarray(grams.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]).view("V6").ravel()
 
-    rows = (counts.select(F.shiftrightunsigned("gram", 56).cast("int").alias("part"), "gram", _level(F.col("n")).alias("level"))
-            .where(F.col("level") >= lowest).repartition("part").sortWithinPartitions("part")
-            .mapInArrow(parts, "part int, content binary"))
-    return LogFrequencyFilter({r["part"]: bytes(r["content"]) for r in rows.toLocalIterator()}, bits)
+
+def _long(grams: np.ndarray) -> np.ndarray:
+    whole = np.zeros((len(grams), 8), np.uint8)
+    whole[:, 2:] = grams.view(np.uint8).reshape(-1, 6)
+    return whole.view("<u8").ravel()
+
+
+def _add_up(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, their total counts, and where each given gram stands among them."""
+    distinct, which = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(which, n, minlength=len(distinct)).astype(np.int64), which
+
+
+def _read_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part and slice, exact counts and levels of its words and levels of its pairs.
+
+    A part's first row also has the part's share of the tokens, words and rounded counts.
+    """
+    for group in _groups(batches, "part"):
+        (words, word_at), (pairs, pair_at) = _joined(group["words"], np.uint64), _joined(group["pairs"], "V6")
+        words, word_n, word_of = _add_up(words, _joined(group["word_n"], np.uint32)[0])
+        pairs, pair_n, pair_of = _add_up(_long(pairs), _joined(group["pair_n"], np.uint32)[0])
+        levels = _level(word_n)
+        held = LogFrequencyFilter(np.concatenate([words, pairs]), np.concatenate([levels, _level(pair_n)]))
+        first = np.arange(len(group)) == 0
+        yield pa.RecordBatch.from_arrays(
+            [group["slice"], group["part"], _cut(word_n[word_of], word_at), _cut(held.levels(words)[word_of], word_at),
+             _cut(held.levels(pairs)[pair_of], pair_at), pa.array(first * word_n.sum()), pa.array(first * (word_n > 0).sum()),
+             pa.array(first * level_count(levels.astype(np.int64)).sum())],
+            ["slice", "part", "exact", "single", "pair", "tokens", "vocabulary", "rounded"])
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,72 +158,62 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     token is unknown.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "ngram-lm")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = (docs.where(train).select(F.col(text_col).alias("text"))
-              .mapInArrow(_counts, "pair boolean, gram long, n long")
-              .groupBy("pair", "gram").agg(F.sum("n").alias("n")).where("not pair or n > 1"))
-    counts = stage(counts, f"{folder}/counts")
-    words = counts.where("not pair").select("gram", "n")
-
-    by_level = counts.groupBy("pair", _level(F.col("n")).alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n"))
-    sizes = sorted((r.asDict() for r in by_level.collect()), key=lambda r: -r["level"])
-    train_tokens = sum(r["n"] for r in sizes if not r["pair"])
-    vocabulary = sum(r["grams"] for r in sizes if not r["pair"])
-    lowest, entries, frequent, known = 1, 0, 1, 0
-    for r in sizes:  # from the top: as many levels as fit
-        entries += r["grams"] * r["level"]
-        if entries * BITS_PER_ENTRY > FILTER_BITS:
-            lowest = max(lowest, r["level"] + 1)
-        known += 0 if r["pair"] else r["grams"]
-        if known > FREQUENT_WORDS:
-            frequent = max(frequent, r["level"] + 1)
-    bits = max(64, min(entries * BITS_PER_ENTRY, FILTER_BITS) // PARTS // 64 * 64 + 64)
-    rounded = sum(r["grams"] * float(level_count(np.array(r["level"]))) for r in sizes
-                  if not r["pair"] and r["level"] >= lowest) + 0.5 * (vocabulary + 1)
-    common = words.where(_level(F.col("n")) >= frequent).toArrow()
-    grams = common["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    model: Broadcast = spark.sparkContext.broadcast(
-        (_build_filter(counts, lowest, bits), grams[order], common["n"].to_numpy()[order]))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.coalesce(train, F.lit(False)).alias("train"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    # By content, so that a slice has the same texts whenever it is put together.
+    texts = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // WIDE_SLICE_BYTES)))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches, "slice"):
+            tokens, offsets = _tokens(group["text"])
+            learnt = np.repeat(group["train"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            columns = []
+            for found, packed in ((tokens, np.asarray), (_pairs(tokens, offsets), _short)):
+                distinct, n, _ = _add_up(found, learnt)
+                part = (distinct >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)  # rises with the hash
+                edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+                columns += [_cut(packed(distinct), edges), _cut(n.astype(np.uint32), edges)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(parts)), pa.array(np.full(parts, group["slice"][0].as_py())), *columns],
+                ["part", "slice", "words", "word_n", "pairs", "pair_n"])
+
+    levels = stage(texts.repartition("slice").sortWithinPartitions("slice")
+                   .mapInArrow(grams, "part long, slice long, words binary, word_n binary, pairs binary, pair_n binary")
+                   .repartition("part").sortWithinPartitions("part")
+                   .mapInArrow(_read_levels, "slice long, part long, exact binary, single binary, pair binary, "
+                                             "tokens long, vocabulary long, rounded double"),
+                   f"{new_run_dir(spark, 'ngram-lm')}/levels")
+    train_tokens, vocabulary, rounded = (x or 0 for x in levels.agg(
+        F.sum("tokens"), F.sum("vocabulary"), F.sum("rounded")).first())
+    unseen = 0.5 * (vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, frequent_words, frequent_counts = model.value
-        for part in (s for b in batches for s in slices(b, size=WIDE_SLICE_BYTES)):
-            tokens, offsets = _tokens(part["text"])
+        for group in _groups(batches, "slice"):
+            n = int(np.searchsorted(group["part"].to_numpy(), 0))
+            own, read = group.slice(0, n), group.slice(n)
+            tokens, offsets = _tokens(own["text"])
             distinct, which = np.unique(tokens, return_inverse=True)
-            at = np.minimum(np.searchsorted(frequent_words, distinct), max(0, len(frequent_words) - 1))
-            exact = frequent_words[at] == distinct if len(frequent_words) else np.zeros(len(distinct), bool)
-            logs = np.zeros(len(distinct))
-            logs[exact] = np.log10(frequent_counts[at[exact]] + 0.5)
-
-            single = level_count(held.levels(distinct, lowest))
-            pairs, pair_of = np.unique(_pairs(tokens, offsets), return_inverse=True)
-            pair = level_count(held.levels(pairs, lowest))[pair_of]
+            pair_of = np.unique(_pairs(tokens, offsets), return_inverse=True)[1]
+            exact = _joined(read["exact"], np.int64)[0]
+            single = level_count(_joined(read["single"], np.uint8)[0].astype(np.int64))
+            pair = level_count(_joined(read["pair"], np.uint8)[0].astype(np.int64))[pair_of]
+
             count = single[which]
             before = np.concatenate([[0.0], count[:-1]])
             before[offsets[:-1]] = single[np.searchsorted(distinct, END)]
-            alone = (count + 0.5) / rounded
+            alone = (count + 0.5) / (rounded + unseen)
             follows = np.minimum(1, np.divide(pair, before, out=np.zeros(len(pair)), where=before > 0))
             chance = np.log10(np.where(before > 0, PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * alone, alone))
-
-            rare = ~exact[which]
-            rare_at = np.concatenate([[0], np.cumsum(rare)])[offsets]
+            base = np.log10((exact + 0.5) / (train_tokens + unseen))[which]
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(rare_at)),
-                 pa.array(np.add.reduceat(logs[which], offsets[:-1])), pa.array(np.add.reduceat(chance, offsets[:-1])),
-                 pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
-
-    scored = stage(texts.mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double, "
-                                           "rare array<long>").withColumn("row", F.monotonically_increasing_id()),
-                   f"{folder}/scored")
-    rest = (scored.select("row", F.explode("rare").alias("gram")).groupBy("gram", "row").agg(F.count("*").alias("times"))
-            .join(words, "gram", "left").groupBy("row")
-            .agg(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rest"),
-                 F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("found")))
-    return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rest", F.lit(0.0))
-         - F.col("n_tokens") * math.log10(train_tokens + 0.5 * (vocabulary + 1))).alias("base_score"), "score")
+                [own["doc_id"], pa.array(np.diff(offsets)), pa.array(np.add.reduceat((exact > 0)[which].astype(np.int64), offsets[:-1])),
+                 pa.array(np.full(n, train_tokens, np.int64)), pa.array(np.add.reduceat(base, offsets[:-1])),
+                 pa.array(np.add.reduceat(chance, offsets[:-1]))],
+                ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return (texts.select("slice", F.lit(-1).cast("long").alias("part"), "doc_id", "text")
+            .unionByName(levels.select("slice", "part", "exact", "single", "pair"), allowMissingColumns=True)
+            .repartition("slice").sortWithinPartitions("slice", "part")
+            .mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
