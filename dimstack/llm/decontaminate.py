@@ -65,7 +65,7 @@ class Bm25Index:
             words = texts.hashes[texts.words[i] : texts.words[i + 1]]
             own = shingles[offsets[i] : offsets[i + 1]]
             question = own[: max(1, len(own) - ANSWER_WORDS)]
-            self.items.append((np.unique(question), np.unique(words[-ANSWER_WORDS:])))
+            self.items.append((min(5, len(words)), np.unique(question), np.unique(words[-ANSWER_WORDS:])))
 
     def search(self, passage: np.ndarray, term: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """All (passage, item) with a score of THRESHOLD or more, given the distinct terms of n passages."""
@@ -114,9 +114,9 @@ def _leaks(index: Bm25Index, column: pa.Array) -> Iterator[tuple[int, int]]:
     for p, item in zip(passages.tolist(), items.tolist()):
         r = int(np.searchsorted(first, p, "right")) - 1
         start = (p - first[r]) * index.window
-        question, answer = index.items[item]
+        n, question, answer = index.items[item]
         words = texts.hashes[texts.words[r] + start : min(texts.words[r + 1], texts.words[r] + start + 2 * index.window)]
-        if np.isin(question, shingle_hashes(words, min(5, len(words)))).mean() >= OVERLAP and np.isin(answer, words).mean() >= OVERLAP:
+        if np.isin(question, shingle_hashes(words, min(n, len(words)))).mean() >= OVERLAP and np.isin(answer, words).mean() >= OVERLAP:
             yield r, item
 
 
@@ -139,9 +139,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """``doc_id, item_ids``: every document that holds benchmark items, with the sorted distinct items.
 
     Letter case is ignored. Null and empty texts hold nothing, and items without a
-    word or an id are found nowhere. An item of under five words is found only
-    where it is the whole text. Rows that share an id are one document.
-    Either table may be empty.
+    word or an id are found nowhere. An item of under five words is found where
+    all its words stand in a row. Rows that share an id are one document. Either
+    table may be empty.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
