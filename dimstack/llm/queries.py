@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimstack.llm import (boilerplate, decontaminate, language, near_copies, ngram_lm, packing, passages, quality, shards,
-                          toxicity)
+from dimstack.llm import (boilerplate, decontaminate, language, manifest, near_copies, ngram_lm, odd_sketches, packing, passages,
+                          quality, shards, toxicity, vector_codes)
 
 SHARDS = 40
 
@@ -85,3 +85,18 @@ def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens cut into sequences whose lengths are powers of two."""
     return packing.pack_pieces(read(spark, tables_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def sketched_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of very similar ones, of which the first is kept."""
+    return odd_sketches.sketch_classes(read(spark, tables_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof against the corpus manifest, with every seventh document altered by one character count."""
+    return manifest.audit_documents(read(spark, tables_dir, "documents"), fold(7, 0))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as sixteen codebook indexes, with what the code loses."""
+    return vector_codes.compress_vectors(read(spark, tables_dir, "embeddings"))
