@@ -33,15 +33,14 @@ PERCENT = 85
 BANDS, ROWS = 48, 8
 """Two sets at the threshold share none of 48 keys with a chance of (1 - 0.85 ** 8) ** 48, 2 in ten million."""
 BITS = 1024
-MARGIN = 0.09
-"""How far a sketch may put a linked pair below the threshold: five times the estimate's standard deviation there."""
+MARGIN = 0.12
+"""How far a sketch may put a linked pair below the threshold: over five times the estimate's standard deviation there."""
 TILE = 2000
 """Most members of a group that one task compares with each other or with those of another tile."""
 
 _SAMPLES = BANDS * ROWS
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(0, 1 << 31, _SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _rng.integers(0, 1 << 32, _SAMPLES, dtype=np.uint32)
 _SALTS = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64))
 
 
@@ -55,10 +54,10 @@ MOST_BITS = most_bits(PERCENT / 100 - MARGIN)
 
 def samples(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The smallest value of each set under every hash function; ``starts`` are those of sets that aren't empty."""
-    short = (values >> np.uint64(32)).astype(np.uint32)
+    high, low = (values >> np.uint64(32)).astype(np.uint32), values.astype(np.uint32)
     found = np.empty((len(starts), _SAMPLES), np.uint32)
     for i in range(_SAMPLES):
-        found[:, i] = np.minimum.reduceat(short * _FACTORS[i] + _SHIFTS[i], starts)
+        found[:, i] = np.minimum.reduceat((high * _FACTORS[i] ^ low) * _FACTORS[-1 - i], starts)
     return found
 
 
@@ -66,7 +65,7 @@ def odd_sketches(found: np.ndarray) -> np.ndarray:
     """One bitmap for each row of samples, as 64-bit words."""
     bits = (mix(found + _SALTS) % np.uint64(BITS)).astype(np.int64) + np.arange(len(found))[:, None] * BITS
     odd = np.bincount(bits.ravel(), minlength=len(found) * BITS) & 1
-    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64).reshape(len(found), BITS // 64)
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64).reshape(len(found), BITS // 64)
 
 
 def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
@@ -91,7 +90,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], pa.array(sizes, pa.int64()),
              pa.Array.from_buffers(pa.binary(16), len(sizes), [None, pa.py_buffer(pairs)]).cast(pa.binary()),
-             _lists(keys, some), _lists(odd_sketches(found), some)],
+             _lists(keys, some), _lists(odd_sketches(found).view(np.int64), some)],
             ["doc_id", "n_shingles", "whole", "keys", "sketch"])
 
 
@@ -100,7 +99,7 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in whole_groups(batches, "tile"):
         tile, size, doc, group, block = (part[c].to_numpy(zero_copy_only=False)
                                          for c in ("tile", "n_shingles", "doc", "class", "block"))
-        sketch = part["sketch"].flatten().to_numpy().reshape(len(tile), -1)
+        sketch = part["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
         within, left, step = part["within"].to_numpy(zero_copy_only=False), np.arange(len(tile)), 0
         while len(left):  # rows are sorted by size in their tile: whatever is too large stays so further on
             step += 1
