@@ -10,8 +10,9 @@ functions is a sample; two sets agree in a sample as often as they are similar.
 * What the sketches leave is settled on the whole shingle sets.
 
 Equal sets count as one. A large group is first compared with one of its members, the
-most shared one. Then only members of different classes still meet: first the closest
-two of each two classes, then the rest.
+most shared one. Then the sketches tell which members of different classes are near each
+other, and all that are connected so meet in tiles with their whole sets. What the tasks
+return are the pairs that join rows, never all pairs.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ BITS = 1024
 MARGIN = 0.12
 """How far a sketch may put a linked pair below the threshold: over five times the estimate's standard deviation there."""
 TILE = 2000
-"""Most members of a group that one task compares with each other or with those of another tile."""
+"""Members of a group in each half of a tile, whose sketches are compared at once."""
+TILE_SHINGLES = 1 << 20
+"""Shingles in each half of a tile whose whole sets are compared."""
 
 _SAMPLES = BANDS * ROWS
 _rng = np.random.default_rng(11)
@@ -74,45 +77,86 @@ def _lists(rows: np.ndarray, present: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rows.ravel()))
 
 
+def _whole_hashes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A hash of 128 bits for each whole set."""
+    halves = []
+    for spread in (values * values * values, mix(values)):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
+        halves.append(np.diff(sums[offsets]))
+    both = np.ascontiguousarray(np.stack(halves, 1))
+    return pa.Array.from_buffers(pa.binary(16), len(both), [None, pa.py_buffer(both)]).cast(pa.binary())
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set size, a 128-bit hash of the whole set, the keys of its bands and its odd sketch."""
     for part in (s for b in batches for s in slices(b)):
         values, offsets = sorted_sets(*texts_of(part["text"], fold_case=True).windows(WORDS, short=True))
         sizes = np.diff(offsets)
         some = sizes > 0
-        whole = []
-        for spread in (values * values * values, mix(values)):
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread, dtype=np.uint64)])
-            whole.append(np.diff(sums[offsets]))
         found = samples(values, offsets[:-1][some]).astype(np.uint64)
         keys = mix((mix(found + _SALTS)).reshape(-1, BANDS, ROWS).sum(2, dtype=np.uint64)).view(np.int64)
-        pairs = np.ascontiguousarray(np.stack(whole, 1))
         yield pa.RecordBatch.from_arrays(
             [part["doc_id"], pa.array(sizes, pa.int64()),
-             pa.Array.from_buffers(pa.binary(16), len(sizes), [None, pa.py_buffer(pairs)]).cast(pa.binary()),
+             _whole_hashes(values, offsets),
              _lists(keys, some), _lists(odd_sketches(found).view(np.int64), some)],
             ["doc_id", "n_shingles", "whole", "keys", "sketch"])
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different classes in a tile whose sizes and sketches allow a link, as ``a, b, class_a, class_b, bits``."""
+def _near(i: int, rivals: np.ndarray, size: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Those of the rivals whose sizes and sketches allow a link with row i."""
+    rivals = rivals[100 * np.minimum(size[rivals], size[i]) >= PERCENT * np.maximum(size[rivals], size[i])]
+    return rivals[np.bitwise_count(sketch[rivals] ^ sketch[i]).sum(1, dtype=np.int64) <= MOST_BITS]
+
+
+def _runs(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal keys."""
+    edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+    return list(zip(edges, edges[1:]))
+
+
+def _flat_sketches(part: pa.RecordBatch) -> np.ndarray:
+    return part["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(part), -1)
+
+
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` that connect all rows of a tile between which a link is possible, one pair for each row at most."""
+    for part in whole_groups(batches, "tile"):
+        tile, size, doc, group, probe = (part[c].to_numpy(zero_copy_only=False)
+                                         for c in ("tile", "n_shingles", "doc", "class", "probe"))
+        sketch, joined = _flat_sketches(part), np.arange(len(part))
+        for start, end in _runs(tile):
+            own = joined[start:end]
+            for i in (start + np.flatnonzero(probe[start:end])).tolist():
+                near = _near(i, start + np.flatnonzero((own != joined[i]) & (group[start:end] != group[i])), size, sketch)
+                if len(near):
+                    own[np.isin(own, joined[near])] = joined[i]
+        moved = joined != np.arange(len(part))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[joined[moved]]), pa.array(doc[moved])], ["a", "b"])
+
+
+def _links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` that join all linked classes of a tile, by the whole sets."""
     for part in whole_groups(batches, "tile"):
-        tile, size, doc, group, block = (part[c].to_numpy(zero_copy_only=False)
-                                         for c in ("tile", "n_shingles", "doc", "class", "block"))
-        sketch = part["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
-        within, left, step = part["within"].to_numpy(zero_copy_only=False), np.arange(len(tile)), 0
-        while len(left):  # rows are sorted by size in their tile: whatever is too large stays so further on
-            step += 1
-            left = left[left + step < len(tile)]
-            left = left[(tile[left] == tile[left + step]) & (100 * size[left] >= PERCENT * size[left + step])]
-            a = left[(group[left] != group[left + step]) & (within[left] | (block[left] != block[left + step]))]
-            bits = np.bitwise_count(sketch[a] ^ sketch[a + step]).sum(1, dtype=np.int64)
-            a, bits = a[bits <= MOST_BITS], bits[bits <= MOST_BITS]
-            if len(a):
-                b = a + step
-                a, b = np.where(group[a] < group[b], a, b), np.where(group[a] < group[b], b, a)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[a], doc[b], group[a], group[b], bits)],
-                                                 ["a", "b", "class_a", "class_b", "bits"])
+        values, offsets = sorted_sets(*texts_of(part["text"], fold_case=True).windows(WORDS, short=True))
+        own_text = _whole_hashes(values, offsets).to_numpy(False) == part["whole"].to_numpy(False)
+        tile, doc, group, probe = (part[c].to_numpy(zero_copy_only=False) for c in ("tile", "doc", "class", "probe"))
+        size, sketch, group, links = np.diff(offsets), _flat_sketches(part), group.copy(), []
+        for start, end in _runs(tile):
+            words, at = np.unique(values[offsets[start] : offsets[end]], return_inverse=True)
+            held, first = np.zeros(len(words), bool), offsets[start : end + 1] - offsets[start]
+            for i in (start + np.flatnonzero(probe[start:end] & own_text[start:end])).tolist():
+                near = _near(i, start + np.flatnonzero((group[start:end] != group[i]) & own_text[start:end]), size, sketch)
+                if not len(near):
+                    continue
+                own = at[first[i - start] : first[i - start + 1]]
+                held[own] = True
+                overlap = np.array([np.count_nonzero(held[at[first[j] : first[j + 1]]]) for j in (near - start).tolist()])
+                held[own] = False
+                near = near[100 * overlap >= PERCENT * (size[near] + size[i] - overlap)]
+                classes, one = np.unique(group[near], return_index=True)
+                links += [(doc[i], doc[j]) for j in near[one].tolist()]
+                group[start:end][np.isin(group[start:end], classes)] = group[i]
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -165,19 +209,30 @@ def _stars(shared: DataFrame, sets: DataFrame) -> DataFrame:
             .where(differ <= MOST_BITS).select("a", "b"))
 
 
-def _apart(shared: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Close pairs of different classes within each group. Groups of over TILE members are compared tile by tile."""
-    members = shared.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
-    mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("members") / TILE).cast("int")
-    tiles = (members.join(mixed.select("key"), "key", "left_semi")
-             .withColumn("block", F.pmod(F.hash("doc"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("doc", "class", "block", (F.col("block") == F.col("other")).alias("within"),
-                     F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile")))
-    return (tiles.join(sets.select("doc", "n_shingles", "sketch"), "doc").repartition("tile")
-            .sortWithinPartitions("tile", "n_shingles")
-            .mapInArrow(_close, "a long, b long, class_a long, class_b long, bits long"))
+def _tiles(members: DataFrame, key: str, weight: str, room: int) -> DataFrame:
+    """``doc, class, probe, tile``: the members of each group with several classes, dealt into tiles.
+
+    Any two members of different classes meet in a tile, and one of them is a probe there.
+    Members of a group's largest class are no probes, as they need not meet each other. A
+    tile holds members of twice ``room`` in weight or so, however large its group.
+    """
+    largest = (members.groupBy(key, "class").agg(F.sum(weight).alias("weight"))
+               .groupBy(key).agg(F.max(F.struct("weight", "class")).alias("most"), F.sum("weight").alias("all"),
+                                 F.count("*").alias("classes")).where("classes > 1"))
+    blocks, probe_blocks = F.ceil(F.col("all") / room), F.ceil((F.col("all") - F.col("most.weight")) / room)
+    block, probe_block = F.pmod(F.hash("doc"), blocks), F.pmod(F.xxhash64("doc"), probe_blocks)
+    probe = F.col("class") != F.col("most.class")
+    places = F.transform(F.sequence(F.lit(0).cast("long"), probe_blocks - 1), lambda p: F.struct(p.alias("p"), block.alias("b")))
+    more = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: F.struct(probe_block.alias("p"), b.alias("b")))
+    return (members.join(largest, key)
+            .select(key, "doc", "class", probe.alias("probe"), probe_block.alias("own"),
+                    F.explode(F.when(probe, F.array_union(places, more)).otherwise(places)).alias("at"))
+            .select("doc", "class", (F.col("probe") & (F.col("at.p") == F.col("own"))).alias("probe"),
+                    F.xxhash64(key, "at.p", "at.b").alias("tile")))
+
+
+def _in_tiles(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition("tile").sortWithinPartitions("tile")
 
 
 def sketch_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,17 +256,16 @@ def sketch_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     shared = stage(entries.join(groups, "key"), f"{run}/shared")
 
-    links = stage(_confirmed(stage(_stars(shared, sets), f"{run}/stars"), texts), f"{run}/links-0")
+    links = stage(_confirmed(stage(_stars(shared, sets), f"{run}/stars"), texts), f"{run}/links")
     classes = _classes(links)
-    for step in (1, 2):
-        close = _apart(shared, sets, classes)
-        if step == 1:
-            close = close.groupBy("class_a", "class_b").agg(F.min(F.struct("bits", "a", "b")).alias("best")).select("best.a", "best.b")
-        close = stage(close.select("a", "b").distinct(), f"{run}/close-{step}")
-        if not close.limit(1).count():
-            break
-        links = links.unionByName(stage(_confirmed(close, texts), f"{run}/links-{step}"))
-        classes = _classes(links)
+    members = shared.select("key", "doc", F.lit(1).alias("one")).join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+    near = stage(_in_tiles(_tiles(members, "key", "one", TILE).join(sets.select("doc", "n_shingles", "sketch"), "doc"))
+                 .mapInArrow(_neighbours, "a long, b long").distinct(), f"{run}/near")
+    around = (_classes(near).withColumnRenamed("class", "around").join(classes, "doc", "left").join(sets.drop("keys"), "doc")
+              .withColumn("class", F.coalesce("class", "doc")))
+    tiles = _tiles(around, "around", "n_shingles", TILE_SHINGLES).join(sets.select("doc", "whole", "sketch"), "doc")
+    more = _in_tiles(texts.join(tiles, texts["doc_id"] == tiles["doc"])).mapInArrow(_links_in_tiles, "a long, b long")
+    classes = _classes(links.unionByName(stage(more, f"{run}/more-links")))
 
     named = sets.join(classes, "doc", "left").select("whole", F.coalesce("class", "doc").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))

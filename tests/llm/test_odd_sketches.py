@@ -48,6 +48,7 @@ def copies():
 @pytest.mark.parametrize("tile", [2000, 4])
 def test_classes_equal_a_comparison_of_all_pairs(spark, monkeypatch, copies, tile):
     monkeypatch.setattr(odd_sketches, "TILE", tile)
+    monkeypatch.setattr(odd_sketches, "TILE_SHINGLES", 100 * tile)
     found = sketch_classes(spark.createDataFrame(copies, SCHEMA).repartition(4)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == plain_classes(copies)
 
