@@ -119,19 +119,19 @@ def _flat_sketches(part: pa.RecordBatch) -> np.ndarray:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs ``a, b`` that connect all rows of a tile between which a link is possible, one pair for each row at most."""
+    """The rows of a tile that may be linked with another class: ``b``, their class, and ``a``, one that it is connected with."""
     for part in whole_groups(batches, "tile"):
         tile, size, doc, group, probe = (part[c].to_numpy(zero_copy_only=False)
                                          for c in ("tile", "n_shingles", "doc", "class", "probe"))
-        sketch, joined = _flat_sketches(part), np.arange(len(part))
+        sketch, joined, met = _flat_sketches(part), group.copy(), np.zeros(len(part), bool)
         for start, end in _runs(tile):
             own = joined[start:end]
             for i in (start + np.flatnonzero(probe[start:end])).tolist():
-                near = _near(i, start + np.flatnonzero((own != joined[i]) & (group[start:end] != group[i])), size, sketch)
+                near = _near(i, start + np.flatnonzero(group[start:end] != group[i]), size, sketch)
                 if len(near):
+                    met[i] = met[near] = True
                     own[np.isin(own, joined[near])] = joined[i]
-        moved = joined != np.arange(len(part))
-        yield pa.RecordBatch.from_arrays([pa.array(doc[joined[moved]]), pa.array(doc[moved])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (joined, group, doc)], ["a", "b", "doc"])
 
 
 def _links_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,9 +260,10 @@ def sketch_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = _classes(links)
     members = shared.select("key", "doc", F.lit(1).alias("one")).join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
     near = stage(_in_tiles(_tiles(members, "key", "one", TILE).join(sets.select("doc", "n_shingles", "sketch"), "doc"))
-                 .mapInArrow(_neighbours, "a long, b long").distinct(), f"{run}/near")
-    around = (_classes(near).withColumnRenamed("class", "around").join(classes, "doc", "left").join(sets.drop("keys"), "doc")
-              .withColumn("class", F.coalesce("class", "doc")))
+                 .mapInArrow(_neighbours, "a long, b long, doc long").distinct(), f"{run}/near")
+    around = _classes(near.select("a", "b").distinct()).toDF("class", "around")
+    around = (near.select("doc", F.col("b").alias("class")).distinct().join(around, "class")
+              .join(sets.select("doc", "n_shingles"), "doc"))
     tiles = _tiles(around, "around", "n_shingles", TILE_SHINGLES).join(sets.select("doc", "whole", "sketch"), "doc")
     more = _in_tiles(texts.join(tiles, texts["doc_id"] == tiles["doc"])).mapInArrow(_links_in_tiles, "a long, b long")
     classes = _classes(links.unionByName(stage(more, f"{run}/more-links")))
