@@ -163,7 +163,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["a", "b"]).filter(pa.array(linked))
 
 
-def _small(ids: DataFrame) -> DataFrame:
+def small_side(ids: DataFrame) -> DataFrame:
     """The ids, to be broadcast if they are few enough; the table joined with them then isn't shuffled."""
     ids = ids.checkpoint()
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
@@ -171,7 +171,7 @@ def _small(ids: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the candidate pairs that are linked, by their whole sets."""
-    wanted = _small(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    wanted = small_side(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles array<long>")
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .mapInArrow(_linked, "a long, b long").checkpoint())
@@ -243,4 +243,4 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their class, with all their columns."""
     copies = near_copy_classes(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(_small(copies.distinct()), id_col, "left_anti").select(*docs.columns)
+    return docs.join(small_side(copies.distinct()), id_col, "left_anti").select(*docs.columns)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimstack.llm.near_copies import small_side
 from dimstack.llm.words import mix, slices, sorted_sets, texts_of, whole_groups
 from dimstack.operators.graph import bipartite_components
 from dimstack.sources.warehouse import new_run_dir, stage
@@ -188,6 +189,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = pairs.withColumn("deal", F.pmod(F.hash("b"), F.lit(4096)))
     wanted = (dealt.select(F.col("b").alias("doc_id"), "a", "b", "deal")
               .unionByName(dealt.select(F.col("a").alias("doc_id"), "a", F.lit(None).cast("long").alias("b"), "deal").distinct()))
+    texts = texts.join(small_side(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
     return (texts.join(wanted, "doc_id").select("a", "deal", "b", "text").repartition("a", "deal")
             .sortWithinPartitions("a", "deal", F.col("b").asc_nulls_first()).mapInArrow(_linked, "a long, b long"))
 
@@ -265,7 +267,8 @@ def sketch_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     around = (near.select("doc", F.col("b").alias("class")).distinct().join(around, "class")
               .join(sets.select("doc", "n_shingles"), "doc"))
     tiles = _tiles(around, "around", "n_shingles", TILE_SHINGLES).join(sets.select("doc", "whole", "sketch"), "doc")
-    more = _in_tiles(texts.join(tiles, texts["doc_id"] == tiles["doc"])).mapInArrow(_links_in_tiles, "a long, b long")
+    wanted = texts.join(small_side(near.select(F.col("doc").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    more = _in_tiles(wanted.join(tiles, wanted["doc_id"] == tiles["doc"])).mapInArrow(_links_in_tiles, "a long, b long")
     classes = _classes(links.unionByName(stage(more, f"{run}/more-links")))
 
     named = sets.join(classes, "doc", "left").select("whole", F.coalesce("class", "doc").alias("component"))
