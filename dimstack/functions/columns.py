@@ -76,9 +76,9 @@ def any_null(cols: Sequence[str | Column]) -> Column:
 def seconds_from_minutes_text(c: str | Column) -> Column:
     """Seconds from a 'm:ss' minutes text; null when absent or malformed."""
     text = F.trim(col_of(c))
-    ok = text.rlike(r"^[0-9]+:[0-5][0-9]$")
+    ok = text.rlike(r"^[0-9]+:[0-5][0-9]\z")
     minutes = F.regexp_extract(text, r"^([0-9]+):", 1).try_cast("long")
-    secs = F.regexp_extract(text, r":([0-9]{2})$", 1).try_cast("long")
+    secs = F.regexp_extract(text, r":([0-9]{2})\z", 1).try_cast("long")
     return F.when(ok, (minutes * 60 + secs).try_cast("int"))
 
 
@@ -88,7 +88,7 @@ def decimal_text_to_double(c: str | Column) -> Column:
     Empty, NaN and unreadable texts give null.
     """
     text = F.regexp_replace(F.trim(col_of(c)), ",", ".")
-    ok = text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    ok = text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     return F.when(ok, text.try_cast("double"))
 
 

@@ -20,8 +20,9 @@ from dimstack.operators import graph
 from dimstack.operators import scd
 from dimstack.operators.fold import fold_periods
 from dimstack.operators.quality import assert_unique_key
-from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table, stage
+from dimstack.operators.versions import table_of
+from dimstack.sources.tables import read_source, source_path
+from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table, source_stamp, stage, stage_once
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2022
@@ -136,11 +137,15 @@ def actors_cumulative_step(spark: SparkSession, sf_dir: str, year: int = LAST_YE
 
 
 def actors_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every year's snapshot 1970..2022, built one year after another (resumable)."""
-    run = new_run_dir(spark, "actors")
-    years = stage(_years(spark, sf_dir), f"{run}/actor_years", "year")
-    advance_actors(spark, years, f"{run}/actors")
-    return read_table(spark, f"{run}/actors", ACTORS_SCHEMA)
+    """Every year's snapshot 1970..2022, built one year after another.
+
+    Called again after a stop, it goes on at the first year that isn't complete.
+    """
+    table = table_of(spark, sf_dir, "actors", ACTORS_SCHEMA, "current_year")
+    load = table.open_load(source_stamp(spark, source_path(sf_dir, "actor_films")))
+    years = stage_once(_years(spark, sf_dir), load.replace("/load=", "/actor-years-"), "year")
+    advance_actors(spark, years, load)
+    return table.publish(load)
 
 
 def actor_quality_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from dimstack.functions.columns import decimal_text_to_double, json_value
 from dimstack.operators import events as ev
-from dimstack.operators.quality import assert_unique_key, keep_first
-from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_table, write_partitioned
+from dimstack.operators.quality import keep_first
+from dimstack.operators.versions import VersionedTable, table_of
+from dimstack.sources.tables import SCHEMAS, read_source
+from dimstack.sources.warehouse import overwrite_partition
 
 # The event types the app emits.
 EVENT_TYPES = ("page_view", "login", "logout", "search", "add_to_cart", "notification_sent",
@@ -93,13 +94,11 @@ def app_facts(spark: SparkSession, sf_dir: str, through: str = "props") -> DataF
                                   for c in raw.columns]))
 
 
-def write_facts(facts: DataFrame, quarantine: DataFrame, run: str) -> str:
-    """Write all facts partitioned by event_date, and the quarantine."""
-    assert_unique_key(facts, ["log_id"], "fct_app_events")
-    path = f"{run}/fct_app_events"
-    write_partitioned(facts, path, "event_date", dynamic=True)
-    quarantine.write.mode("overwrite").parquet(f"{run}/fct_app_events_quarantine")
-    return path
+def fact_tables(spark: SparkSession, tables_dir: str, job: str = "") -> tuple[VersionedTable, VersionedTable]:
+    """The event facts by day and their quarantine; a job may have a pair of its own."""
+    quarantine = T.StructType([*SCHEMAS["app_log"].fields, T.StructField("reason", T.StringType())])
+    return (table_of(spark, tables_dir, f"{job}fct_app_events", FACT_SCHEMA, "event_date", ["log_id"]),
+            table_of(spark, tables_dir, f"{job}app_events_quarantine", quarantine, None, ["log_id"]))
 
 
 def write_day(raw: DataFrame, run: str, day: dt.date) -> str:
@@ -116,11 +115,10 @@ def write_day(raw: DataFrame, run: str, day: dt.date) -> str:
 
 
 def app_log_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean event facts from the raw log, written partitioned by event_date; read back."""
-    run = new_run_dir(spark, "app_events")
-    facts, quarantine = clean_app_log(read_source(spark, sf_dir, "app_log"))
-    path = write_facts(facts, quarantine, run)
-    return read_table(spark, path, FACT_SCHEMA)
+    """Clean event facts from the raw log, written partitioned by event_date; a rerun replaces them."""
+    (facts, quarantine), (good, bad) = fact_tables(spark, sf_dir), clean_app_log(read_source(spark, sf_dir, "app_log"))
+    quarantine.replace(bad)
+    return facts.replace(good)
 
 
 # ------------------------------------------------------------------ reports
@@ -154,8 +152,8 @@ def top_viewed_products_approx(spark: SparkSession, sf_dir: str, k: int = 20) ->
     per product it sees and the shuffle carries one partial count per product
     and task, so the counts are exact, well inside the allowed error.
     """
-    views = app_facts(spark, sf_dir, "url").where((F.col("event_type") == "page_view") & F.col("url").rlike(r"^/p/[0-9]+$"))
-    pid = F.regexp_extract("url", r"^/p/([0-9]+)$", 1).try_cast("long")
+    views = app_facts(spark, sf_dir, "url").where((F.col("event_type") == "page_view") & F.col("url").rlike(r"^/p/[0-9]+\z"))
+    pid = F.regexp_extract("url", r"^/p/([0-9]+)\z", 1).try_cast("long")
     return (views.select(pid.alias("product_id")).where(F.col("product_id").isNotNull())
             .groupBy("product_id").agg(F.count(F.lit(1)).alias("views_approx"))
             .orderBy(F.col("views_approx").desc(), F.col("product_id").asc()).limit(k))

@@ -16,14 +16,17 @@ Deduplication rules shared by every job here:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimstack.functions.columns import json_object, seconds_from_minutes_text
+from dimstack.functions.columns import seconds_from_minutes_text
 from dimstack.operators import graph
-from dimstack.operators.quality import assert_in_domain, assert_unique_key, keep_first
-from dimstack.sources.tables import SCHEMAS, read_source
+from dimstack.operators.quality import assert_in_domain, keep_first
+from dimstack.operators.versions import table_of
+from dimstack.sources.tables import read_source
 from dimstack.sources.warehouse import write_partitioned, new_run_dir, read_table, shared_root
 
 VERTEX_TYPES = ("game", "player", "team")
@@ -106,14 +109,11 @@ def box_score_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def game_details_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean player-game facts, one per (game_id, player_id), written partitioned by season."""
-    run = new_run_dir(spark, "game_details_fact")
+    """Clean player-game facts, one per (game_id, player_id), written partitioned by season; a rerun replaces them."""
     facts, quarantine = clean_box_scores(read_source(spark, sf_dir, "game_details"),
                                          read_source(spark, sf_dir, "games"))
-    assert_unique_key(facts, ["game_id", "player_id"], "fct_game_details")
-    write_partitioned(facts, f"{run}/fct_game_details", "season")
-    quarantine.write.mode("overwrite").parquet(f"{run}/fct_game_details_quarantine")
-    return read_table(spark, f"{run}/fct_game_details", FACT_SCHEMA)
+    table_of(spark, sf_dir, "fct_game_details_quarantine", quarantine.schema).replace(quarantine)
+    return table_of(spark, sf_dir, "fct_game_details", FACT_SCHEMA, "season", ["game_id", "player_id"]).replace(facts)
 
 
 def game_details_sorted_write(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -307,26 +307,28 @@ def _sources(spark: SparkSession, sf_dir: str):
             read_source(spark, sf_dir, "teams"))
 
 
+def replace_graph_table(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, schema: T.StructType,
+                        kind: str, kinds: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Write a table partitioned by ``kind`` once; it counts only if its keys are unique and all kinds are known."""
+    table = table_of(spark, tables_dir, f"graph_{name}", schema, kind, keys)
+    load = table.open_load()
+    write_partitioned(rows, load, kind)
+    assert_in_domain(read_table(spark, load, schema), kind, kinds, name)
+    return table.publish(load)
+
+
 def graph_vertices_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vertex table, key- and type-checked, written partitioned by type."""
     d, g, t = _sources(spark, sf_dir)
-    v = graph_vertices(d, g, t)
-    assert_unique_key(v, ["identifier", "type"], "vertices")
-    assert_in_domain(v, "type", VERTEX_TYPES, "vertices")
-    path = new_run_dir(spark, "graph") + "/vertices"
-    write_partitioned(v, path, "type")
-    return read_table(spark, path, VERTEX_SCHEMA)
+    return replace_graph_table(spark, sf_dir, "vertices", graph_vertices(d, g, t), VERTEX_SCHEMA, "type", VERTEX_TYPES,
+                               ["identifier", "type"])
 
 
 def graph_edges_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edge table (plays_in plus pair edges), key- and type-checked, partitioned by edge_type."""
     apps = appearances(read_source(spark, sf_dir, "game_details"))
-    e = plays_in_edges(apps).unionByName(pair_edges(apps))
-    assert_unique_key(e, EDGE_KEY, "edges")
-    assert_in_domain(e, "edge_type", EDGE_TYPES, "edges")
-    path = new_run_dir(spark, "graph") + "/edges"
-    write_partitioned(e, path, "edge_type")
-    return read_table(spark, path, EDGE_SCHEMA)
+    return replace_graph_table(spark, sf_dir, "edges", plays_in_edges(apps).unionByName(pair_edges(apps)), EDGE_SCHEMA,
+                               "edge_type", EDGE_TYPES, EDGE_KEY)
 
 
 def graph_pair_edges(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ from dimstack.operators import cumulative as cum
 from dimstack.operators import scd
 from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready, run_step
 from dimstack.operators.quality import assert_unique_key, table_diff
-from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import write_partitioned, new_run_dir, overwrite_partition, read_partition, read_table, stage
+from dimstack.operators.versions import table_of
+from dimstack.sources.tables import read_source, source_path
+from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table, source_stamp, stage, stage_once
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -221,20 +222,22 @@ def players_cumulative_step(spark: SparkSession, sf_dir: str, season: int = LAST
     return read_table(spark, f"{run}/players", PLAYERS_SCHEMA).where(F.col("current_season") == season)
 
 
-def players_sequential_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fill every season 1996..2022 one after another (resumable); the whole table."""
-    run = new_run_dir(spark, "players")
-    advance_players(spark, _staged_rows(spark, sf_dir, run), f"{run}/players")
-    return read_table(spark, f"{run}/players", PLAYERS_SCHEMA)
+def players_sequential_backfill(spark: SparkSession, sf_dir: str, last: int = LAST_SEASON) -> DataFrame:
+    """Fill every season from 1996 to ``last`` one after another; the whole table.
+
+    Called again after a stop, it goes on at the first season that isn't complete.
+    """
+    table = table_of(spark, sf_dir, "players", PLAYERS_SCHEMA, "current_season")
+    load = table.open_load(f"{source_stamp(spark, source_path(sf_dir, 'player_seasons'))}\nto {last}")
+    rows = stage_once(_rows(spark, sf_dir, last), load.replace("/load=", "/season-rows-"), "season")
+    advance_players(spark, rows, load, FIRST_SEASON, last)
+    return table.publish(load)
 
 
 def players_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All snapshots 1996..2022 in one job, static attributes as each player's maximum."""
-    table = new_run_dir(spark, "players_backfill") + "/players"
-    snaps = player_snapshots(_rows(spark, sf_dir), static="max")
-    assert_unique_key(snaps, ["player_name", "current_season"], "players")
-    write_partitioned(snaps, table, "current_season")
-    return read_table(spark, table, PLAYERS_SCHEMA)
+    table = table_of(spark, sf_dir, "players_at_once", PLAYERS_SCHEMA, "current_season", ["player_name", "current_season"])
+    return table.replace(player_snapshots(_rows(spark, sf_dir), static="max"))
 
 
 def _snapshot(spark: SparkSession, sf_dir: str, season: int = LAST_SEASON) -> DataFrame:

@@ -24,6 +24,7 @@ from dimstack.operators import cumulative as cum
 from dimstack.operators import scd
 from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready, run_step
 from dimstack.plans import app_events
+from dimstack.operators.versions import table_of
 from dimstack.sources.tables import read_source
 from dimstack.sources.warehouse import write_partitioned, new_run_dir, overwrite_partition, read_partition, read_table
 
@@ -78,14 +79,12 @@ def user_versions(clean: DataFrame) -> DataFrame:
 
 
 def user_snapshot_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean user dimension, written partitioned by snapshot_date (only loaded dates replaced)."""
-    from dimstack.operators.quality import assert_unique_key
-    run = new_run_dir(spark, "dim_users")
-    clean, quarantine = clean_user_snapshots(read_source(spark, sf_dir, "user_snapshots"))
-    assert_unique_key(clean, ["user_id", "snapshot_date"], "dim_users")
-    write_partitioned(clean, f"{run}/dim_users", "snapshot_date", dynamic=True)
-    quarantine.write.mode("overwrite").parquet(f"{run}/dim_users_quarantine")
-    return read_table(spark, f"{run}/dim_users", USER_SCHEMA)
+    """Clean user dimension, written partitioned by snapshot_date; a rerun replaces the dates that it loads."""
+    raw = read_source(spark, sf_dir, "user_snapshots")
+    clean, quarantine = clean_user_snapshots(raw)
+    dates = [r[0] for r in raw.select("snapshot_date").distinct().collect()]
+    table_of(spark, sf_dir, "dim_users_quarantine", quarantine.schema, "snapshot_date").replace(quarantine, dates)
+    return table_of(spark, sf_dir, "dim_users", USER_SCHEMA, "snapshot_date", ["user_id", "snapshot_date"]).replace(clean, dates)
 
 
 def user_scd2_open_ended(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -205,6 +204,28 @@ def activity_snapshot(active: DataFrame, day: dt.date) -> DataFrame:
                       F.datediff(F.lit(day), last).cast("int").alias("days_since_active"))
 
 
+def activity_snapshots(active: DataFrame, lo: dt.date, hi: dt.date, before: DataFrame | None = None) -> DataFrame:
+    """The snapshots of all days ``lo..hi`` in one job.
+
+    ``active`` has the users active on these days, ``before`` is the snapshot of the day
+    before ``lo``; without it no user was active earlier.
+    """
+    none = F.array().cast("array<date>")
+    days = (active.where(F.col("event_date").between(F.lit(lo), F.lit(hi))).groupBy("user_id")
+            .agg(F.sort_array(F.collect_set("event_date")).alias("_new")))
+    if before is None:
+        days = days.withColumn("_old", none)
+    else:
+        days = days.join(before.select("user_id", F.col("dates_active").alias("_old")), "user_id", "full")
+    days = days.select("user_id", F.concat(F.coalesce("_old", none), F.coalesce("_new", none)).alias("_all"))
+    upto = F.filter("_all", lambda x: x <= F.col("snapshot_date"))
+    last = F.try_element_at("dates_active", F.lit(-1))
+    return (days.withColumn("snapshot_date", F.explode(F.sequence(F.greatest(F.lit(lo), F.col("_all")[0]), F.lit(hi))))
+            .withColumn("dates_active", upto)
+            .select("user_id", "snapshot_date", "dates_active", (last == F.col("snapshot_date")).alias("is_active_today"),
+                    F.datediff("snapshot_date", last).cast("int").alias("days_since_active")))
+
+
 def _days(lo: dt.date, hi: dt.date) -> list[dt.date]:
     return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 

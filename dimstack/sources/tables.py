@@ -48,11 +48,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "user_snapshots": _schema(
         ("user_id", L), ("snapshot_date", D), ("signup_date", D), ("country", S), ("plan", S),
         ("favorite_food", S), ("birthday", D)),
+    "user_activity_archive": _schema(("user_id", L), ("activity_date", D), ("events", I)),
     "devices": _schema(
         ("device_id", L), ("browser_type", S), ("browser_version", S), ("os_type", S),
         ("device_type", S)),
 }
 
+SCHEMAS["user_snapshots_archive"] = SCHEMAS["user_snapshots"]
+
 # The grain each raw table is meant to have: one row per value of these columns.
 GRAINS: dict[str, tuple[str, ...]] = {
     "player_seasons": ("player_name", "season"),

@@ -142,6 +142,13 @@ def stage(df: DataFrame, path: str, partition_by: str | None = None) -> DataFram
     return read_table(df.sparkSession, path, df.schema)
 
 
+def stage_once(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """As ``stage``, but a table that is complete at ``path`` is read instead of written again."""
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return read_table(df.sparkSession, path, df.schema)
+    return stage(df, path, partition_by)
+
+
 def read_partition(spark: SparkSession, table: str, schema: T.StructType, column: str, value) -> DataFrame:
     """Rows of one partition, with the partition column restored."""
     field = next(f for f in schema.fields if f.name == column)
@@ -150,3 +157,39 @@ def read_partition(spark: SparkSession, table: str, schema: T.StructType, column
     return (spark.read.schema(data_schema).parquet(path)
             .withColumn(column, F.lit(partition_text(value)).cast(field.dataType))
             .select(*[f.name for f in schema.fields]))
+
+
+# ------------------------------------------------------------------ small files
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file."""
+    out = _fs(spark, path).create(_jvm_path(spark, path), True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    source = _fs(spark, path).open(_jvm_path(spark, path))
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def put_in_place(spark: SparkSession, path: str, target: str) -> bool:
+    """Give a finished file its final name; False if that name is taken."""
+    if path_exists(spark, target):
+        return False
+    return bool(_fs(spark, path).rename(_jvm_path(spark, path), _jvm_path(spark, target)))
+
+
+def source_stamp(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever one of the tables is written anew."""
+    stamps = []
+    for path in paths:
+        fs, p = _fs(spark, path), _jvm_path(spark, path)
+        held = fs.getContentSummary(p)
+        stamps.append(f"{path} {held.getLength()} {held.getFileCount()} {fs.getFileStatus(p).getModificationTime()}")
+    return "\n".join(stamps)

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimstack.plans.app_events import FACT_SCHEMA, first_delivery, quarantine_reason, to_facts
-from dimstack.sources.tables import SCHEMAS
-from dimstack.sources.warehouse import write_partitioned, is_folder, new_run_dir, path_exists, read_table
+from dimstack.operators.versions import table_of
+from dimstack.sources.tables import SCHEMAS, source_path
+from dimstack.sources.warehouse import write_partitioned, is_folder, new_run_dir, path_exists, read_table, source_stamp
 
 EPOCH_COL = "ingest_batch"
 FACT_TABLE_SCHEMA = T.StructType(FACT_SCHEMA.fields + [T.StructField(EPOCH_COL, T.LongType())])
@@ -137,10 +138,14 @@ def sessions(spark: SparkSession, out: str, result: str, checkpoint: str, gap_mi
 # ==================================================================== queries
 
 def app_log_stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the raw log into the event fact table; the table after the stream is consumed."""
-    run = new_run_dir(spark, "app_log_stream")
+    """Stream the raw log into the event fact table; the table after the stream is consumed.
+
+    Called again after a stop, the stream goes on from its checkpoint.
+    """
+    table = table_of(spark, sf_dir, "app_log_stream", FACT_SCHEMA)
+    run = table.open_load(source_stamp(spark, source_path(sf_dir, "app_log")))
     ingest_table(spark, sf_dir, run)
-    return read_facts(spark, run)
+    return table.publish(run, within="fct_app_events")
 
 
 def event_counts_stream_windows(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import decimal
 import duckdb
 
 TABLES = ("player_seasons", "actor_films", "teams", "games", "game_details", "app_log",
-          "user_snapshots", "devices")
+          "user_snapshots", "user_snapshots_archive", "user_activity_archive", "devices")
 
 
 def data_dir(sf: str) -> str:

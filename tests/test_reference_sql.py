@@ -2,7 +2,7 @@
 
 import pytest
 
-from dimstack.plans import app_events, box_scores, ingest, players, users
+from dimstack.plans import app_events, box_scores, identities, ingest, players, user_metrics, users
 from tests.compare import assert_same
 
 CASES = [
@@ -35,6 +35,10 @@ CASES = [
     (users.user_growth_accounting, users.USER_GROWTH_SQL),
     (users.user_master_data, users.USER_MASTER_DATA_SQL),
     (ingest.enum_violations, ingest.ENUM_VIOLATIONS_SQL),
+    (user_metrics.user_metrics_cube, user_metrics.METRICS_CUBE_SQL),
+    (user_metrics.user_activity_bitmap, user_metrics.ACTIVITY_BITMAP_SQL),
+    (user_metrics.user_plan_churn_by_cohort, user_metrics.PLAN_CHURN_SQL),
+    (identities.player_identity_bridge, identities.IDENTITY_BRIDGE_SQL),
 ]
 
 
