@@ -8,6 +8,7 @@ power of two as length, so batches are drawn from buckets of equal length.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,6 +23,8 @@ from dimstack.llm.words import SPACE, slices, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the byte-level vocabulary's tokenizer splits a text before it merges bytes."""
 
+SPECIAL = {"<|endoftext|>": 50256}
+"""Tokens that the vocabulary knows by name, which a text may write out."""
 WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
@@ -41,7 +44,8 @@ class ChunkTokenizer:
     are those of its chunks on end. For the same reason distinct chunks that start
     with white space and end with a word are encoded as one text, which the
     tokens' byte lengths then part again. The pattern also knows white space
-    beyond ASCII; texts with such characters are encoded whole.
+    beyond ASCII; texts with such characters, or with a special token written out,
+    are encoded whole.
     """
 
     def __init__(self, ranks_path: str):
@@ -49,13 +53,13 @@ class ChunkTokenizer:
 
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each row's text."""
-        whole = pc.fill_null(pc.match_substring_regex(column, WIDE_SPACE), False)
+        whole = pc.fill_null(pc.match_substring_regex(column, "|".join([WIDE_SPACE, *map(re.escape, SPECIAL)])), False)
         texts = texts_of(pc.if_else(whole, "", column))
         edge = np.zeros(len(texts.data) + 1, bool)
         edge[texts.rows] = edge[texts.ends] = True  # white space after a row's last word is a chunk too
@@ -87,7 +91,7 @@ class ChunkTokenizer:
         places = np.repeat((np.cumsum(sizes) - sizes)[which] - offsets[:-1], sizes[which]) + np.arange(offsets[-1])
         ids, rows = flat[places], offsets[np.searchsorted(starts, texts.rows)].tolist()
         for i, wide in enumerate(whole.to_pylist()):
-            yield (np.array(self.encoding.encode_ordinary(column[i].as_py()), np.uint32) if wide
+            yield (np.array(self.encoding.encode(column[i].as_py(), allowed_special="all"), np.uint32) if wide
                    else ids[rows[i] : rows[i + 1]])
 
 

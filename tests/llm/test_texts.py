@@ -82,8 +82,7 @@ def test_chunked_tokens_equal_those_of_whole_texts():
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    texts = [*ODD, "don't  stop's\t\tx   y 12ab  ", "<|endoftext|> a", "Ñ é\r\n x", "日本 語　x  y"]
+    texts = [*ODD, "don't  stop's\t\tx   y 12ab  ", "<|endoftext|> a", "it<|endoftext|>\n<|endoftext|>s  end", "Ñ é\r\n x", "日本 語　x  y"]
     found = ChunkTokenizer(vocabulary("byte_bpe_50k.tiktoken")).encode(pa.array(texts, pa.string()))
     for text, ids in zip(texts, found, strict=True):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
