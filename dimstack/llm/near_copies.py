@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from dimstack.llm.words import slices, sorted_sets, texts_of, whole_groups
 from dimstack.operators.graph import bipartite_components
-from dimstack.sources.warehouse import shared_root
+from dimstack.sources.warehouse import new_run_dir, shared_root, stage
 
 WORDS = 5
 PERCENT = 75
@@ -29,6 +29,7 @@ LOWEST = 24
 """Shingle hashes that a set is grouped by. Two sets of similarity s share none of their k lowest
 with a chance below (1 - s) ** k, here 4e-15; sets of up to 90 shingles are grouped without any such chance."""
 
+ROW = "_row_number"
 BROADCAST_IDS = 1_000_000
 """Most document ids (8 MB) that are sent to every worker."""
 
@@ -241,6 +242,19 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their class, with all their columns."""
-    copies = near_copy_classes(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
-    return docs.join(small_side(copies.distinct()), id_col, "left_anti").select(*docs.columns)
+    """One row of each class of near copies, with all its columns: the one with the smallest id.
+
+    Rows without a text are no copies of anything and stay. Where ids are missing or
+    repeat, the rows are written once more with numbers; of rows with the smallest id one
+    stays, and one without an id only where no copy has any. An empty table gives an
+    empty result.
+    """
+    odd = docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1))
+    if not odd.limit(1).count():
+        copies = near_copy_classes(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias(id_col))
+        return docs.join(small_side(copies.distinct()), id_col, "left_anti").select(*docs.columns)
+    rows = stage(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_run_dir(docs.sparkSession, 'rows')}/numbered")
+    first = F.min(F.struct(F.col(id_col).isNull(), id_col, ROW))[ROW]
+    kept = (near_copy_classes(rows, ROW, text_col).withColumnRenamed("doc_id", ROW).join(rows.select(ROW, id_col), ROW)
+            .groupBy("component_id").agg(first.alias(ROW)))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
