@@ -32,6 +32,8 @@ with a chance below (1 - s) ** k, here 4e-15; sets of up to 90 shingles are grou
 ROW = "_row_number"
 BROADCAST_IDS = 1_000_000
 """Most document ids (8 MB) that are sent to every worker."""
+TASK_LINKS = 1_000_000
+"""Most links (16 MB) whose classes a single task finds."""
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +180,32 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(_linked, "a long, b long").checkpoint())
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc, class`` of all links: every label falls to the least one that a link leads to, and then to that one's own."""
+    parts = list(batches)
+    if not sum(map(len, parts)):
+        return
+    docs, at = np.unique(np.concatenate([p[c].to_numpy() for c in ("a", "b") for p in parts]), return_inverse=True)
+    a, b = at.reshape(2, -1)
+    label, before = np.arange(len(docs)), None
+    while before is None or (label != before).any():
+        before = label.copy()
+        least = np.minimum(label[a], label[b])
+        for end in (before[a], before[b], a, b):
+            np.minimum.at(label, end, least)
+        label = label[label]
+    yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(docs[label])], ["doc", "class"])
+
+
 def _classes(links: DataFrame) -> DataFrame:
-    """``doc, class``: the smallest document that links lead to, for each linked document."""
+    """``doc, class``: the smallest document that links lead to, for each linked document.
+
+    Rounds of joins find the classes of any number of links. Where counting shows that
+    they fit one task, that task does without the rounds' many small shuffles.
+    """
+    links = links.checkpoint()
+    if links.count() <= TASK_LINKS:
+        return links.coalesce(1).mapInArrow(_joined, "doc long, class long").checkpoint()
     members = links.select(F.explode(F.array("a", "b")).alias("member"), F.col("a").alias("group"))
     return bipartite_components(members).select(F.col("member").alias("doc"), F.col("component").alias("class"))
 
