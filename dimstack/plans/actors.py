@@ -155,6 +155,40 @@ def actor_quality_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("actors"), F.count_if(F.col("is_active")).alias("active_actors")))
 
 
+def career_spans(snapshots: DataFrame) -> DataFrame:
+    """One row per actor of the cumulative table: first and last active year, longest gap and comebacks.
+
+    A gap is a run of inactive years between two active ones, so years after the
+    last active one are none. The name is that of the actor's latest snapshot.
+    """
+    years = F.array_sort(F.collect_set(F.when(F.col("is_active"), F.col("current_year"))))
+    careers = (snapshots.groupBy("actor_id")
+               .agg(F.max_by("actor_name", "current_year").alias("actor_name"), years.alias("years"))
+               .where(F.size("years") > 0))
+    later = F.slice("years", F.lit(2), F.size("years"))
+    earlier = F.slice("years", F.lit(1), F.size("years") - 1)
+    gaps = F.filter(F.zip_with(later, earlier, lambda x, y: x - y - 1), lambda gap: gap > 0)
+    return (careers.withColumn("gaps", gaps)
+            .select("actor_id", "actor_name", F.array_min("years").alias("first_year"), F.array_max("years").alias("last_year"),
+                    F.coalesce(F.array_max("gaps"), F.lit(0)).alias("longest_gap"), F.size("gaps").alias("comebacks")))
+
+
+def actor_career_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each actor has been active and how often they came back, from the cumulative table's snapshots."""
+    return career_spans(actors_backfill(spark, sf_dir))
+
+
+CAREER_SPANS_SQL = f"""
+WITH active AS (
+    SELECT actorid, year, max(actor) AS actor,
+           year - lag(year) OVER (PARTITION BY actorid ORDER BY year) - 1 AS gap
+    FROM actor_films WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR} GROUP BY actorid, year)
+SELECT actorid AS actor_id, arg_max(actor, year) AS actor_name, min(year) AS first_year, max(year) AS last_year,
+       coalesce(max(gap), 0) AS longest_gap, CAST(count(*) FILTER (gap > 0) AS INTEGER) AS comebacks
+FROM active GROUP BY actorid
+"""
+
+
 def _history_backfill(years: DataFrame, as_of: int) -> DataFrame:
     states = actor_snapshots(years, FIRST_YEAR, as_of, with_films=False)
     return scd.scd2_backfill(states, ENTITY, "current_year", TRACKED, "start_year", "end_year",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dimstack.plans import actors as A
 from dimstack.sources.warehouse import read_table
+from tests.compare import assert_same
 from tests.conftest import raw_frame
 
 # Invented films (actor, year, rating): a1 has 9 and 9 in 1981 and 3 in 1982; a2 has 7.5 in 1981;
@@ -78,3 +79,18 @@ def test_costar_pairs_against_brute_force(spark, sf_small):
                     p[1] += [x.year, y.year]
     want = {(a, b, len(v[0]), min(v[1]), max(v[1])) for (a, b), v in pairs.items()}
     assert got == want
+
+
+def test_careers_with_gaps(spark):
+    active = {"steady": [2000, 2001, 2002], "back twice": [2000, 2004, 2005, 2007], "once": [2003]}
+    rows = [(a, f"{a} {y}", y in years, y) for a, years in active.items() for y in range(years[0], 2011)]
+    snapshots = spark.createDataFrame(rows, "actor_id string, actor_name string, is_active boolean, current_year int")
+    assert {tuple(r) for r in A.career_spans(snapshots).collect()} == {
+        ("steady", "steady 2010", 2000, 2002, 0, 0), ("back twice", "back twice 2010", 2000, 2007, 3, 2),
+        ("once", "once 2010", 2003, 2003, 0, 0)}
+
+
+def test_careers_match_the_film_list(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        snapshots = A.actor_snapshots(A._years(spark, folder), with_films=False)
+        assert_same(A.career_spans(snapshots), A.CAREER_SPANS_SQL, folder)
