@@ -175,7 +175,7 @@ def career_spans(snapshots: DataFrame) -> DataFrame:
 
 def actor_career_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long each actor has been active and how often they came back, from the cumulative table's snapshots."""
-    return career_spans(actors_backfill(spark, sf_dir))
+    return career_spans(actor_snapshots(_years(spark, sf_dir), with_films=False))
 
 
 CAREER_SPANS_SQL = f"""
