@@ -141,3 +141,16 @@ def test_a_long_chain_of_members_is_followed_to_its_end(spark):
     links = spark.createDataFrame([(i + k, i) for i in range(25) for k in (0, 1)], "member long, group long")
     hops = {r["member"]: r["hops"] for r in graph.bipartite_hops(links, F.lit(0).cast("long")).collect()}
     assert hops == {i: i for i in range(26)}
+
+
+def test_pagerank_takes_no_more_iterations_for_more_members(spark, monkeypatch):
+    frame, taken = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a: taken.append(1) or checkpoint(self, *a))
+    rows, counts = [(m, g) for g in range(12) for m in (g, g + 1, g % 5, g % 7)], []
+    for copies in (1, 300):
+        taken.clear()
+        many = [(m + 100 * c, g + 100 * c) for c in range(copies) for m, g in rows]
+        graph.weighted_pagerank(spark.createDataFrame(many, "member long, group long"))
+        counts.append(len(taken))
+    assert counts[1] == counts[0]
