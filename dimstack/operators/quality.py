@@ -86,6 +86,15 @@ def assert_in_domain(df: DataFrame, column: str, values: Sequence[str], table: s
                               + ", ".join(repr(r["value"]) for r in bad))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that stand for a whole row, so that repeated rows can be counted without keeping their texts.
+
+    Each value is followed by whether it is null, as hashes skip nulls.
+    """
+    told = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(*told).alias("a"), F.xxhash64(F.lit(1), *told).alias("b"))
+
+
 def table_diff(a: DataFrame, b: DataFrame, left: str = "left_only", right: str = "right_only") -> DataFrame:
     """Rows of ``a`` and ``b`` beyond their count in the other, nulls equal to nulls.
 

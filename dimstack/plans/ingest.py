@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimstack.functions.columns import any_null, key_text
-from dimstack.operators.quality import domain_violations
+from dimstack.operators.quality import domain_violations, row_digest
 from dimstack.plans.app_events import EVENT_TYPES
 from dimstack.plans.users import PLANS
 from dimstack.sources.tables import GRAINS, read_source
@@ -40,7 +40,7 @@ def table_report(df: DataFrame, table: str, grain: tuple[str, ...]) -> DataFrame
     """rows_read, null_key_rows, exact_repeats, distinct_keys, duplicate_key_rows of one table."""
     null_key = any_null(grain)
     counts = df.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(null_key).alias("null_key_rows"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = df.select(*grain, row_digest(df).alias("_row")).distinct().agg(F.count(F.lit(1))).scalar()
     distinct_keys = df.where(~null_key).select(*grain).distinct().agg(F.count(F.lit(1))).scalar()
     return counts.select(
         F.lit(table).alias("table_name"), "rows_read", "null_key_rows",

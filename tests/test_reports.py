@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from dimstack.operators.quality import table_diff
+from dimstack.operators.quality import row_digest, table_diff
 from dimstack.plans import app_events, box_scores, users
 from tests.conftest import raw_frame
 
@@ -15,6 +15,12 @@ def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
+def test_digests_tell_rows_apart_by_values_and_nulls(spark):
+    df = spark.createDataFrame([("x", None, 1), (None, "x", 1), ("x", None, 1), ("x", "", 1), (None, None, 1), (None, None, None)],
+                               "a string, b string, c int")
+    assert df.select(row_digest(df)).distinct().count() == df.distinct().count() == 5
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("tables"))
