@@ -18,10 +18,10 @@ from pyspark.sql import types as T
 
 from dimstack.functions.columns import decimal_text_to_double, json_value
 from dimstack.operators import events as ev
-from dimstack.operators.quality import keep_first
+from dimstack.operators.quality import keep_first, row_digest
 from dimstack.operators.versions import VersionedTable, table_of
 from dimstack.sources.tables import SCHEMAS, read_source
-from dimstack.sources.warehouse import overwrite_partition
+from dimstack.sources.warehouse import new_run_dir, overwrite_partition, stage
 
 # The event types the app emits.
 EVENT_TYPES = ("page_view", "login", "logout", "search", "add_to_cart", "notification_sent",
@@ -80,6 +80,12 @@ def clean_app_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return facts, quarantine
 
 
+def settle_app_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``clean_app_log``, but the kept copies are found once and stored, for jobs that write both parts."""
+    kept = stage(first_delivery(raw), f"{new_run_dir(raw.sparkSession, 'app_log')}/kept").withColumn("reason", quarantine_reason())
+    return to_facts(kept.where(F.col("reason").isNull())), kept.where(F.col("reason").isNotNull())
+
+
 def app_facts(spark: SparkSession, sf_dir: str, through: str = "props") -> DataFrame:
     """The clean facts, reading the raw columns up to ``through`` only.
 
@@ -108,7 +114,7 @@ def write_day(raw: DataFrame, run: str, day: dt.date) -> str:
     are compared. A row without an event time belongs to the day it arrived.
     """
     dated = F.coalesce(F.to_date("ts_client"), F.to_date("ts_server")) == F.lit(day)
-    facts, quarantine = clean_app_log(raw.join(raw.where(dated).select("log_id").distinct(), "log_id", "left_semi"))
+    facts, quarantine = settle_app_log(raw.join(raw.where(dated).select("log_id").distinct(), "log_id", "left_semi"))
     overwrite_partition(facts.where(F.col("event_date") == F.lit(day)), f"{run}/fct_app_events", "event_date", day)
     overwrite_partition(quarantine.where(dated), f"{run}/fct_app_events_quarantine", "load_date", day)
     return f"{run}/fct_app_events"
@@ -116,7 +122,7 @@ def write_day(raw: DataFrame, run: str, day: dt.date) -> str:
 
 def app_log_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean event facts from the raw log, written partitioned by event_date; a rerun replaces them."""
-    (facts, quarantine), (good, bad) = fact_tables(spark, sf_dir), clean_app_log(read_source(spark, sf_dir, "app_log"))
+    (facts, quarantine), (good, bad) = fact_tables(spark, sf_dir), settle_app_log(read_source(spark, sf_dir, "app_log"))
     quarantine.replace(bad)
     return facts.replace(good)
 
@@ -329,7 +335,7 @@ def app_log_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_if(F.col("dev_id").isNotNull() & F.col("_d").isNull()).alias("orphan_devices"),
         F.count_if(off).alias("clock_off"),
         F.count_if(F.col("evt").rlike("[A-Z]")).alias("upper_evt"))
-    distinct_rows = raw.distinct().groupBy("arrival_date").agg(F.count(F.lit(1)).alias("_rows"))
+    distinct_rows = raw.select("arrival_date", "log_id", row_digest(raw).alias("_row")).distinct().groupBy("arrival_date").agg(F.count(F.lit(1)).alias("_rows"))
     return (counts.join(distinct_rows, "arrival_date")
             .select("arrival_date", "row_count", (F.col("row_count") - F.col("_ids")).alias("redelivered"),
                     (F.col("row_count") - F.col("_rows")).alias("exact_repeats"), "null_uid", "null_dev",
