@@ -307,7 +307,7 @@ def nightly_run(spark: SparkSession, sf_dir: str, day: dt.date = ACTIVITY_END) -
     run = new_run_dir(spark, "nightly_run")
     raw = read_source(spark, sf_dir, "app_log")
     before = day - dt.timedelta(days=1)
-    prev = activity_snapshot(activity_days(app_events.clean_app_log(raw)[0], ACTIVITY_START, before), before)
+    prev = activity_snapshot(activity_days(app_events.app_facts(spark, sf_dir, "ts_server"), ACTIVITY_START, before), before)
     overwrite_partition(prev, f"{run}/user_activity_cumulated", "snapshot_date", before)
     return nightly_load(spark, raw, run, day)
 
