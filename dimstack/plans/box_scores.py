@@ -27,7 +27,7 @@ from dimstack.operators import graph
 from dimstack.operators.quality import assert_in_domain, keep_first
 from dimstack.operators.versions import table_of
 from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import write_partitioned, new_run_dir, read_table, shared_root
+from dimstack.sources.warehouse import new_run_dir, read_table, shared_root, stage
 
 VERTEX_TYPES = ("game", "player", "team")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
@@ -309,10 +309,13 @@ def _sources(spark: SparkSession, sf_dir: str):
 
 def replace_graph_table(spark: SparkSession, tables_dir: str, name: str, rows: DataFrame, schema: T.StructType,
                         kind: str, kinds: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Write a table partitioned by ``kind`` once; it counts only if its keys are unique and all kinds are known."""
+    """Write a table partitioned by ``kind`` once; it counts only if its keys are unique and all kinds are known.
+
+    There are few kinds, so each task writes its rows to all of them as they are, without another shuffle.
+    """
     table = table_of(spark, tables_dir, f"graph_{name}", schema, kind, keys)
     load = table.open_load()
-    write_partitioned(rows, load, kind)
+    rows.write.mode("overwrite").partitionBy(kind).parquet(load)
     assert_in_domain(read_table(spark, load, schema), kind, kinds, name)
     return table.publish(load)
 
@@ -326,7 +329,7 @@ def graph_vertices_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def graph_edges_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The edge table (plays_in plus pair edges), key- and type-checked, partitioned by edge_type."""
-    apps = appearances(read_source(spark, sf_dir, "game_details"))
+    apps = stage(appearances(read_source(spark, sf_dir, "game_details")), new_run_dir(spark, "graph_edges") + "/appearances")
     return replace_graph_table(spark, sf_dir, "edges", plays_in_edges(apps).unionByName(pair_edges(apps)), EDGE_SCHEMA,
                                "edge_type", EDGE_TYPES, EDGE_KEY)
 
