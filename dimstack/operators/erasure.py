@@ -29,7 +29,7 @@ def erase(table: VersionedTable, entities: DataFrame, column: str) -> Row:
     if erased:
         entities_erased = table.read().select(column).join(ids, column, "left_semi").distinct().count()
         parts = [r["part"] for r in found if r["erased"]] if table.partition else None
-        table.replace(table.read(parts).join(ids, column, "left_anti"), parts)
+        table.replace(table.read(parts).join(ids, column, "left_anti"), parts, gathered=True)
         if table.read().join(ids, column, "left_semi").limit(1).count():
             raise NotErased(f"{table.place} still has rows of erased entities")
     return Row(rows_before=before, rows_erased=erased, rows_kept=before - erased, entities_erased=entities_erased)

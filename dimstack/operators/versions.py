@@ -105,15 +105,18 @@ class VersionedTable:
             raise LostRace(f"{self.place} already has a version {name[5:]}")
         return self.read()
 
-    def replace(self, rows: DataFrame, values: Iterable | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, values: Iterable | None = None, gathered: bool = False) -> DataFrame:
         """Write ``rows`` once and publish them as the whole table, or as the partitions of ``values`` alone.
 
         A listed partition without rows is gone afterwards. Keys are checked within what is written.
+        ``gathered`` says that the rows come partition by partition already, so they aren't shuffled for that.
         """
         gone = None if values is None else {self._name(v) for v in values}
         kept = [] if gone is None else [f for f in self.folders() if f.rpartition("/")[2] not in gone]
         load = self.open_load()
-        if self.partition:
+        if self.partition and gathered:
+            rows.select(*self.schema.names).write.partitionBy(self.partition).mode("overwrite").parquet(load)
+        elif self.partition:
             write_partitioned(rows.select(*self.schema.names), load, self.partition)
         else:
             rows.select(*self.schema.names).write.parquet(load)
