@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimstack.operators.erasure import erase
 from dimstack.operators.versions import VersionedTable, table_of
-from dimstack.plans.app_events import app_facts, clean_app_log, fact_tables
+from dimstack.plans.app_events import app_facts, clean_app_log, fact_tables, settle_app_log
 from dimstack.plans.users import (ACTIVITY_END, ACTIVITY_SCHEMA, ACTIVITY_START, SNAPSHOT_DAYS_END, USER_SCHEMA, activity_days,
                                   activity_snapshots, clean_users, user_versions)
 from dimstack.sources.tables import read_source
@@ -45,7 +45,7 @@ def user_erasure_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Erase deleted users from every table that holds users; one row for each table says what was removed."""
     job = "erasure_"
     facts, quarantine = fact_tables(spark, sf_dir, job)
-    good, bad = clean_app_log(read_source(spark, sf_dir, "app_log"))
+    good, bad = settle_app_log(read_source(spark, sf_dir, "app_log"))
     facts.replace(good)
     quarantine.replace(bad)
     activity = activity_table(spark, sf_dir, job)
@@ -115,7 +115,7 @@ def late_facts_reprocess(spark: SparkSession, sf_dir: str, day: dt.date = ACTIVI
     """Take in one day's arrivals, on tables that hold everything that came before that day."""
     raw = read_source(spark, sf_dir, "app_log")
     (facts, quarantine), activity = fact_tables(spark, sf_dir, "late_"), activity_table(spark, sf_dir, "late_")
-    good, bad = clean_app_log(raw.where(F.col("ts_server") < F.lit(day)))
+    good, bad = settle_app_log(raw.where(F.col("ts_server") < F.lit(day)))
     quarantine.replace(bad)
     before = facts.replace(good)
     activity.replace(activity_snapshots(activity_days(before), ACTIVITY_START, day - dt.timedelta(days=1)))
