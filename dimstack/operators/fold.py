@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,8 +68,9 @@ def run_step(spark: SparkSession, table: str, schema: T.StructType, column: str,
              name: str, check_key: bool = True) -> None:
     """Run one period: read the previous partition, build, check the key, overwrite this partition.
 
-    The step's result is persisted between the key check and the write, so the
-    join runs once; lost blocks are rebuilt from two partition reads.
+    The result isn't cached between the key check and the write: the check joins
+    only the key columns, and the write can then adapt its number of tasks and
+    files to the data. ``step`` is evaluated twice, so it should read stored tables.
     """
     prev = None
     if previous is not None:
@@ -80,14 +80,8 @@ def run_step(spark: SparkSession, table: str, schema: T.StructType, column: str,
         prev = read_partition(spark, table, schema, column, previous)
     out = step(prev, period).select(*[f.name for f in schema.fields])
     if check_key:
-        out = out.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            assert_unique_key(out, list(keys), f"{name} {partition_text(period)}")
-            overwrite_partition(out, table, column, period)
-        finally:
-            out.unpersist()
-    else:
-        overwrite_partition(out, table, column, period)
+        assert_unique_key(out, list(keys), f"{name} {partition_text(period)}")
+    overwrite_partition(out, table, column, period)
     mark_done(spark, table, period)
 
 

@@ -57,6 +57,11 @@ def test_steps_equal_one_job(spark, sf_small, scratch):
     assert folded.exceptAll(once).count() == 0 and once.exceptAll(folded).count() == 0
 
 
+def test_years_are_written_to_as_few_files_as_their_size_needs(spark, sf_small, tmp_path):
+    A.advance_actors(spark, A._years(spark, sf_small, 1973), str(tmp_path), 1970, 1973)
+    assert [len(list(tmp_path.glob(f"current_year={y}/*.parquet"))) for y in range(1970, 1974)] == [1] * 4
+
+
 def test_incremental_history_equals_full_load(spark, sf_small):
     inc = A.actors_history_scd_incremental(spark, sf_small)
     full = A._history_backfill(A._years(spark, sf_small), 2022)
