@@ -3,7 +3,7 @@
 Two routes build the same snapshots:
 
 * :func:`cumulate_step` advances the table by one period from the previous
-  snapshot and that period's rows (one full outer join on the entity key);
+  snapshot and that period's rows (joined to the snapshot on the entity key);
 * :func:`snapshot_spine` builds all periods at once: one aggregation per entity
   collects its per-period rows (bounded by the number of periods), and every
   snapshot is read off that array, so the whole backfill costs one shuffle.
@@ -24,7 +24,7 @@ def first_period(df: DataFrame, period: str) -> DataFrame:
 
 def cumulate_step(prev: DataFrame | None, today: DataFrame, keys: Sequence[str], *,
                   attrs: Sequence[str], history: str, today_items: str,
-                  derive: Mapping[str, str], spark=None) -> DataFrame:
+                  derive: Mapping[str, str], steady: Sequence[str] = (), spark=None) -> DataFrame:
     """Advance a cumulative table by one period.
 
     ``prev`` is the snapshot of the period before (``None`` on the first run);
@@ -34,29 +34,33 @@ def cumulate_step(prev: DataFrame | None, today: DataFrame, keys: Sequence[str],
     Attributes take today's value, else yesterday's; the history grows by
     today's elements or is carried. ``derive`` maps each remaining output
     column to a SQL expression over the new row, which may use ``history`` and
-    the flag ``_present`` (the entity has rows today).
+    the flag ``_present`` (the entity has rows today). Those named in ``steady``
+    change only with the history, so an absent entity keeps yesterday's value.
 
-    The step is one SQL statement over the two DataFrames, so it is analysed
-    once; the plan is a single full outer join on the key.
+    Known entities and new ones are two joins rather than one full outer join:
+    while a period's rows are few enough to broadcast, the snapshot with its long
+    histories stays where it is stored, and only its keys are looked up for new entities.
     """
     spark = spark or today.sparkSession
-    if prev is None:
-        merged = (f"SELECT {', '.join(f't.`{c}`' for c in (*keys, *attrs))}, "
-                  f"t.`{today_items}` AS `{history}`, true AS _present FROM {{today}} t")
-        base = spark.sql(merged, today=today)
-    else:
-        on = " AND ".join(f"t.`{k}` = p.`{k}`" for k in keys)
-        cols = [f"coalesce(t.`{c}`, p.`{c}`) AS `{c}`" for c in (*keys, *attrs)]
-        present = f"t.`{keys[0]}` IS NOT NULL"
-        cols.append(f"CASE WHEN NOT ({present}) THEN p.`{history}` "
-                    f"WHEN p.`{history}` IS NULL THEN t.`{today_items}` "
-                    f"ELSE concat(p.`{history}`, t.`{today_items}`) END AS `{history}`")
-        cols.append(f"{present} AS _present")
-        merged = f"SELECT {', '.join(cols)} FROM {{today}} t FULL OUTER JOIN {{prev}} p ON {on}"
-        base = spark.sql(merged, today=today, prev=prev)
-    derived = ", ".join(f"{expr} AS `{name}`" for name, expr in derive.items())
     keep = ", ".join(f"`{c}`" for c in (*keys, *attrs, history))
-    return spark.sql(f"SELECT {keep}, {derived} FROM {{base}}", base=base)
+    fresh = (f"SELECT {', '.join(f't.`{c}`' for c in (*keys, *attrs))}, "
+             f"t.`{today_items}` AS `{history}`, true AS _present FROM {{today}} t")
+    derived = ", ".join(f"{expr} AS `{name}`" for name, expr in derive.items())
+    if prev is None:
+        return spark.sql(f"SELECT {keep}, {derived} FROM ({fresh})", today=today)
+    on = " AND ".join(f"t.`{k}` = p.`{k}`" for k in keys)
+    present = f"t.`{keys[0]}` IS NOT NULL"
+    cols = [*(f"p.`{k}`" for k in keys), *(f"coalesce(t.`{c}`, p.`{c}`) AS `{c}`" for c in attrs),
+            f"CASE WHEN NOT ({present}) THEN p.`{history}` "
+            f"WHEN p.`{history}` IS NULL THEN t.`{today_items}` "
+            f"ELSE concat(p.`{history}`, t.`{today_items}`) END AS `{history}`",
+            f"{present} AS _present", *(f"p.`{c}` AS `_last_{c}`" for c in steady)]
+    known = f"SELECT {', '.join(cols)} FROM {{prev}} p LEFT JOIN {{today}} t ON {on}"
+    carried = ", ".join(f"CASE WHEN _present THEN {expr} ELSE `_last_{name}` END AS `{name}`" if name in steady
+                        else f"{expr} AS `{name}`" for name, expr in derive.items())
+    return spark.sql(f"SELECT {keep}, {carried} FROM ({known}) UNION ALL "
+                     f"SELECT {keep}, {derived} FROM ({fresh} LEFT ANTI JOIN {{prev}} p ON {on})",
+                     today=today, prev=prev)
 
 
 def snapshot_spine(per_entity: DataFrame, elements: str, period_field: str, lo: int, hi: int,

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from dimstack.operators.quality import assert_unique_key
-from dimstack.sources.warehouse import (list_names, overwrite_partition, partition_text,
+from dimstack.sources.warehouse import (folder_bytes, list_names, overwrite_partition, partition_text,
                                         path_exists, read_partition, touch, partition_dir)
 
 PROGRESS = "_progress"
+FILE_BYTES = 1 << 20
 
 
 class MissingPeriod(RuntimeError):
@@ -71,6 +72,8 @@ def run_step(spark: SparkSession, table: str, schema: T.StructType, column: str,
     The result isn't cached between the key check and the write: the check joins
     only the key columns, and the write can then adapt its number of tasks and
     files to the data. ``step`` is evaluated twice, so it should read stored tables.
+    A step that needn't shuffle the previous partition adds a file for the new rows each
+    time; neighbouring tasks are joined so that files don't get ever more and smaller.
     """
     prev = None
     if previous is not None:
@@ -81,6 +84,8 @@ def run_step(spark: SparkSession, table: str, schema: T.StructType, column: str,
     out = step(prev, period).select(*[f.name for f in schema.fields])
     if check_key:
         assert_unique_key(out, list(keys), f"{name} {partition_text(period)}")
+    if prev is not None:
+        out = out.coalesce(1 + folder_bytes(spark, partition_dir(table, column, previous)) // FILE_BYTES)
     overwrite_partition(out, table, column, period)
     mark_done(spark, table, period)
 

@@ -22,7 +22,8 @@ from dimstack.operators.fold import fold_periods
 from dimstack.operators.quality import assert_unique_key
 from dimstack.operators.versions import table_of
 from dimstack.sources.tables import read_source, source_path
-from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table, source_stamp, stage, stage_once
+from dimstack.sources.warehouse import (new_run_dir, overwrite_partition, read_partition, read_slice, read_table,
+                                        source_stamp, stage, stage_once)
 
 FIRST_YEAR = 1970
 LAST_YEAR = 2022
@@ -46,11 +47,11 @@ HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 ENTITY = ("actor_id", "actor_name")
 TRACKED = ("quality_class", "is_active")
 
-# Mean of the non-null ratings of a films array, in double; null when none is rated.
-MEAN_RATING_SQL = ("aggregate(films, named_struct('s', CAST(0 AS DOUBLE), 'n', CAST(0 AS BIGINT)), "
-                   "(acc, x) -> CASE WHEN x.rating IS NULL THEN acc "
-                   "ELSE named_struct('s', acc.s + CAST(x.rating AS DOUBLE), 'n', acc.n + 1) END, "
-                   "acc -> CASE WHEN acc.n = 0 THEN NULL ELSE acc.s / acc.n END)")
+# Quality class of a films array from the mean of its non-null ratings, in double; the array is read once.
+QUALITY_SQL = ("aggregate(films, named_struct('s', CAST(0 AS DOUBLE), 'n', CAST(0 AS BIGINT)), "
+               "(acc, x) -> CASE WHEN x.rating IS NULL THEN acc "
+               "ELSE named_struct('s', acc.s + CAST(x.rating AS DOUBLE), 'n', acc.n + 1) END, "
+               f"acc -> {tier_sql('(CASE WHEN acc.n > 0 THEN acc.s / acc.n END)', QUALITY_THRESHOLDS)})")
 
 
 def actor_years(raw: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> DataFrame:
@@ -79,19 +80,25 @@ def actor_years(raw: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR) -> Da
 def actor_step(prev: DataFrame | None, years: DataFrame, year: int) -> DataFrame:
     """Snapshot of ``year`` from the previous snapshot and the actors' films of ``year``."""
     today = years.where(F.col("year") == year).select("actor_id", "actor_name", F.col("films").alias("_items"))
-    derive = {"quality_class": tier_sql(f"({MEAN_RATING_SQL})", QUALITY_THRESHOLDS),
+    derive = {"quality_class": QUALITY_SQL,
               "is_active": "_present",
               "current_year": f"CAST({year} AS INT)"}
     return cum.cumulate_step(prev, today, ["actor_id"], attrs=["actor_name"], history="films",
-                             today_items="_items", derive=derive)
+                             today_items="_items", derive=derive, steady=["quality_class"])
 
 
 def advance_actors(spark: SparkSession, years: DataFrame, table: str, lo: int = FIRST_YEAR,
-                   hi: int = LAST_YEAR, resume: bool = True, stop_after: int | None = None) -> list[int]:
-    """Run the yearly step for ``lo..hi`` in order, one checked partition per year, resumable."""
-    return fold_periods(spark, table, ACTORS_SCHEMA, "current_year", range(lo, hi + 1),
-                        lambda prev, y: actor_step(prev, years, y), ["actor_id", "current_year"],
-                        "actors", resume=resume, stop_after=stop_after)
+                   hi: int = LAST_YEAR, resume: bool = True, stop_after: int | None = None,
+                   stored: str | None = None) -> list[int]:
+    """Run the yearly step for ``lo..hi`` in order, one checked partition per year, resumable.
+
+    ``stored`` is the folder that holds ``years`` by year, if there is one: each step then
+    opens its own year only.
+    """
+    def step(prev: DataFrame | None, year: int) -> DataFrame:
+        return actor_step(prev, read_slice(years, stored, "year", year) if stored else years, year)
+    return fold_periods(spark, table, ACTORS_SCHEMA, "current_year", range(lo, hi + 1), step,
+                        ["actor_id", "current_year"], "actors", resume=resume, stop_after=stop_after)
 
 
 def actor_snapshots(years: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
@@ -131,8 +138,9 @@ def _years(spark: SparkSession, sf_dir: str, hi: int = LAST_YEAR) -> DataFrame:
 def actors_cumulative_step(spark: SparkSession, sf_dir: str, year: int = LAST_YEAR) -> DataFrame:
     """Advance the actors table year by year from 1970 to ``year``; the last snapshot."""
     run = new_run_dir(spark, "actors")
-    years = stage(_years(spark, sf_dir, year), f"{run}/actor_years", "year")
-    advance_actors(spark, years, f"{run}/actors", FIRST_YEAR, year)
+    stored = f"{run}/actor_years"
+    years = stage(_years(spark, sf_dir, year), stored, "year")
+    advance_actors(spark, years, f"{run}/actors", FIRST_YEAR, year, stored=stored)
     return read_table(spark, f"{run}/actors", ACTORS_SCHEMA).where(F.col("current_year") == year)
 
 
@@ -143,8 +151,9 @@ def actors_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     table = table_of(spark, sf_dir, "actors", ACTORS_SCHEMA, "current_year")
     load = table.open_load(source_stamp(spark, source_path(sf_dir, "actor_films")))
-    years = stage_once(_years(spark, sf_dir), load.replace("/load=", "/actor-years-"), "year")
-    advance_actors(spark, years, load)
+    stored = load.replace("/load=", "/actor-years-")
+    years = stage_once(_years(spark, sf_dir), stored, "year")
+    advance_actors(spark, years, load, stored=stored)
     return table.publish(load)
 
 

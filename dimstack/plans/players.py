@@ -27,7 +27,8 @@ from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready
 from dimstack.operators.quality import assert_unique_key, table_diff
 from dimstack.operators.versions import table_of
 from dimstack.sources.tables import read_source, source_path
-from dimstack.sources.warehouse import new_run_dir, overwrite_partition, read_partition, read_table, source_stamp, stage, stage_once
+from dimstack.sources.warehouse import (new_run_dir, overwrite_partition, read_partition, read_slice, read_table,
+                                        source_stamp, stage, stage_once)
 
 FIRST_SEASON = 1996
 LAST_SEASON = 2022
@@ -113,16 +114,18 @@ def player_step(prev: DataFrame | None, rows: DataFrame, season: int,
 
 def advance_players(spark: SparkSession, rows: DataFrame, table: str, lo: int = FIRST_SEASON,
                     hi: int = LAST_SEASON, resume: bool = True, stop_after: int | None = None,
-                    max_inactive: int | None = None) -> list[int]:
+                    max_inactive: int | None = None, stored: str | None = None) -> list[int]:
     """Run the season step for every season ``lo..hi`` in order over ``table``.
 
     Writes one partition ``current_season=S`` per season, each checked for a
     unique, non-null player_name first. Resumes after the last finished season.
+    ``stored`` is the folder that holds ``rows`` by season, if there is one: each step
+    then opens its own season only.
     """
-    return fold_periods(spark, table, PLAYERS_SCHEMA, "current_season", range(lo, hi + 1),
-                        lambda prev, s: player_step(prev, rows, s, max_inactive),
-                        ["player_name", "current_season"], "players", resume=resume,
-                        stop_after=stop_after)
+    def step(prev: DataFrame | None, season: int) -> DataFrame:
+        return player_step(prev, read_slice(rows, stored, "season", season) if stored else rows, season, max_inactive)
+    return fold_periods(spark, table, PLAYERS_SCHEMA, "current_season", range(lo, hi + 1), step,
+                        ["player_name", "current_season"], "players", resume=resume, stop_after=stop_after)
 
 
 # --------------------------------------------------------- snapshots at once
@@ -218,7 +221,8 @@ def _staged_rows(spark: SparkSession, sf_dir: str, run: str, hi: int = LAST_SEAS
 def players_cumulative_step(spark: SparkSession, sf_dir: str, season: int = LAST_SEASON) -> DataFrame:
     """Advance the players table season by season from 1996 to ``season``; the last snapshot."""
     run = new_run_dir(spark, "players")
-    advance_players(spark, _staged_rows(spark, sf_dir, run, season), f"{run}/players", FIRST_SEASON, season)
+    advance_players(spark, _staged_rows(spark, sf_dir, run, season), f"{run}/players", FIRST_SEASON, season,
+                    stored=f"{run}/player_season_rows")
     return read_table(spark, f"{run}/players", PLAYERS_SCHEMA).where(F.col("current_season") == season)
 
 
@@ -229,8 +233,9 @@ def players_sequential_backfill(spark: SparkSession, sf_dir: str, last: int = LA
     """
     table = table_of(spark, sf_dir, "players", PLAYERS_SCHEMA, "current_season")
     load = table.open_load(f"{source_stamp(spark, source_path(sf_dir, 'player_seasons'))}\nto {last}")
-    rows = stage_once(_rows(spark, sf_dir, last), load.replace("/load=", "/season-rows-"), "season")
-    advance_players(spark, rows, load, FIRST_SEASON, last)
+    stored = load.replace("/load=", "/season-rows-")
+    rows = stage_once(_rows(spark, sf_dir, last), stored, "season")
+    advance_players(spark, rows, load, FIRST_SEASON, last, stored=stored)
     return table.publish(load)
 
 

@@ -26,7 +26,7 @@ from dimstack.operators.fold import MissingPeriod, fold_periods, partition_ready
 from dimstack.plans import app_events
 from dimstack.operators.versions import table_of
 from dimstack.sources.tables import read_source
-from dimstack.sources.warehouse import write_partitioned, new_run_dir, overwrite_partition, read_partition, read_table
+from dimstack.sources.warehouse import write_partitioned, new_run_dir, overwrite_partition, read_partition, read_slice, read_table
 
 PLANS = ("free", "plus", "pro")
 ACTIVITY_START = dt.date(2023, 1, 1)
@@ -234,10 +234,11 @@ def users_cumulative_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the cumulative user table day by day over 2023-01-01..2023-03-31; all snapshots."""
     from dimstack.sources.warehouse import stage
     run = new_run_dir(spark, "user_activity")
-    active = stage(activity_days(app_events.app_facts(spark, sf_dir, "ts_server")), f"{run}/activity_days", "event_date")
+    stored = f"{run}/activity_days"
+    active = stage(activity_days(app_events.app_facts(spark, sf_dir, "ts_server")), stored, "event_date")
     table = f"{run}/user_activity_cumulated"
     fold_periods(spark, table, ACTIVITY_SCHEMA, "snapshot_date", _days(ACTIVITY_START, ACTIVITY_END),
-                 lambda prev, d: activity_step(prev, active, d), ["user_id", "snapshot_date"],
+                 lambda prev, d: activity_step(prev, read_slice(active, stored, "event_date", d), d), ["user_id", "snapshot_date"],
                  "user_activity_cumulated", check_key=False)
     return read_table(spark, table, ACTIVITY_SCHEMA)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimstack.plans import actors as A
-from dimstack.sources.warehouse import read_table
+from dimstack.sources.warehouse import read_partition, read_slice, read_table, stage
 from tests.compare import assert_same
 from tests.conftest import raw_frame
 
@@ -38,6 +38,19 @@ def test_golden_yearly_steps(spark, golden_years, scratch):
     assert {r.actor_id: (len(r.films), r.quality_class, r.is_active) for r in snap} == EXPECTED_1982
 
 
+def test_a_year_is_added_without_shuffling_the_films_so_far(spark, golden_years, scratch):
+    stored, table = f"{scratch}/years", f"{scratch}/actors"
+    years = stage(golden_years, stored, "year")
+    A.advance_actors(spark, years, table, 1981, 1983, stored=stored)
+    before = read_partition(spark, table, A.ACTORS_SCHEMA, "current_year", 1981)
+    step = A.actor_step(before, read_slice(years, stored, "year", 1982), 1982)
+    assert "hashpartitioning" not in step._jdf.queryExecution().executedPlan().toString()
+    assert {r.actor_id: (len(r.films), r.quality_class, r.is_active) for r in step.collect()} == EXPECTED_1982
+    idle = read_partition(spark, table, A.ACTORS_SCHEMA, "current_year", 1983).collect()
+    assert {r.actor_id: (len(r.films), r.quality_class, r.is_active) for r in idle} == {
+        a: (films, quality, False) for a, (films, quality, _) in EXPECTED_1982.items()}
+
+
 def test_renamed_actor_keeps_one_history(spark):
     # Invented: one id whose name changes in the second year.
     raw = raw_frame(spark, "actor_films", [
